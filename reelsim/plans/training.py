@@ -12,20 +12,14 @@ the neighbours; the average-rating table is trained alongside.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelsim import schemas
 from reelsim.config import MIN_COMMON, MIN_RATERS, PAIR_BLOCK, TOP_K
 from reelsim.operators import pairs as P
 from reelsim.operators import reshape
 from reelsim.operators import stats
 from reelsim.plans.store_location import store_for
 from reelsim.sources import tables
-
-ITEM_STATS_TABLE = "item_stats"
-NEIGHBORS_TABLE = "neighbors"
-
-NEIGHBOR_COLUMNS = ["movie_id", "neighbor_id", "n_common", "jaccard", "rank"]
+from reelsim.sources.model_tables import NEIGHBOR_COLUMNS, save_model
 
 
 # ---------------------------------------------------------------- DataFrame level
@@ -86,14 +80,12 @@ def offline_model_training(
 ) -> DataFrame:
     """Train the model from the whole rating history and catalog, store the
     average-rating table and the neighbour table as new versions, and return
-    the stored neighbour rows."""
+    the stored neighbour rows.  Both tables derive from the same two input
+    frames, whose file listings are fixed when they are created."""
     ratings = tables.movie_ratings(spark, tables_dir)
     movies = tables.movies(spark, tables_dir)
     neighbors, item_stats = train_model(ratings, movies, min_raters, min_common, top_k)
-    store = store_for(spark, tables_dir, store_root)
-    store.write(ITEM_STATS_TABLE, item_stats)
-    path = store.write(NEIGHBORS_TABLE, neighbors)
-    return spark.read.parquet(path).select(*NEIGHBOR_COLUMNS)
+    return save_model(store_for(spark, tables_dir, store_root), neighbors, item_stats, top_k)
 
 
 def item_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,12 +221,92 @@ def neighbors_unpivot(spark: SparkSession, tables_dir: str, top_k: int = TOP_K)
     return reshape.neighbors_unpivot(neighbors_wide(spark, tables_dir, top_k))
 
 
-def empty_neighbors(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.NEIGHBORS_LONG)
 
-
-def anchors_without_neighbors(neighbors: DataFrame, popular: DataFrame) -> DataFrame:
-    """Popular movies that own no neighbour row."""
-    return popular.join(neighbors.select("movie_id"), "movie_id", "left_anti").select(
-        "movie_id", F.col("n_raters")
-    )
+# ---------------------------------------------------------------- DuckDB statements of the results
+# Each constant states a job's result in plain SQL over the raw tables, for
+# checking the Spark plans against an independent engine.
+
+RATED_PAIRS_CTE = "up AS (SELECT DISTINCT user_id, movie_id FROM movie_ratings)"
+RATERS_CTE = "n AS (SELECT movie_id, count(*) AS n_raters FROM up GROUP BY movie_id)"
+COOCCURRENCE_CTE = """pc AS (
+    SELECT a.movie_id, b.movie_id AS neighbor_id, count(*) AS n_common
+    FROM up a JOIN up b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+    WHERE a.movie_id IN (SELECT movie_id FROM n WHERE n_raters >= 200)
+    GROUP BY a.movie_id, b.movie_id),
+cooc AS (
+    SELECT pc.movie_id, pc.neighbor_id, pc.n_common, na.n_raters AS n_a, nb.n_raters AS n_b
+    FROM pc JOIN n na ON na.movie_id = pc.movie_id JOIN n nb ON nb.movie_id = pc.neighbor_id)"""
+SCORED_CTE = """scored AS (
+    SELECT *, CASE WHEN n_a + n_b - n_common = 0 THEN 0.0
+                   ELSE n_common::DOUBLE / (n_a + n_b - n_common) END AS jaccard
+    FROM cooc WHERE n_common >= 3)"""
+TOP_K_CTE = """topk AS (
+    SELECT movie_id, neighbor_id, n_common, jaccard,
+           row_number() OVER (PARTITION BY movie_id ORDER BY jaccard DESC, neighbor_id) AS rank
+    FROM scored QUALIFY rank <= 3)"""
+NEIGHBORS_CTES = ",\n".join([RATED_PAIRS_CTE, RATERS_CTE, COOCCURRENCE_CTE, SCORED_CTE, TOP_K_CTE])
+
+ITEM_RATERS_SQL = f"WITH {RATED_PAIRS_CTE}, {RATERS_CTE} SELECT movie_id, n_raters FROM n"
+POPULAR_ITEMS_SQL = f"{ITEM_RATERS_SQL} WHERE n_raters >= 200"
+ATTACH_RATER_COUNTS_SQL = f"""WITH {RATED_PAIRS_CTE}, {RATERS_CTE}
+SELECT up.user_id, up.movie_id, n.n_raters FROM up JOIN n USING (movie_id)"""
+USER_BASKETS_SQL = f"""WITH {RATED_PAIRS_CTE}, {RATERS_CTE}
+SELECT up.user_id,
+       list({{'movie_id': up.movie_id, 'n_raters': n.n_raters}} ORDER BY up.movie_id) AS basket,
+       count(*) AS size
+FROM up JOIN n USING (movie_id) GROUP BY up.user_id"""
+CORATED_PAIRS_SQL = f"""WITH {RATED_PAIRS_CTE}
+SELECT a.user_id, a.movie_id, b.movie_id AS neighbor_id
+FROM up a JOIN up b ON a.user_id = b.user_id AND a.movie_id < b.movie_id"""
+POPULAR_ANCHOR_PAIRS_SQL = f"""WITH {RATED_PAIRS_CTE}, {RATERS_CTE}
+SELECT a.user_id, a.movie_id, b.movie_id AS neighbor_id
+FROM up a JOIN up b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+WHERE a.movie_id IN (SELECT movie_id FROM n WHERE n_raters >= 200)"""
+PAIR_COOCCURRENCE_SQL = f"""WITH {RATED_PAIRS_CTE}, {RATERS_CTE}, {COOCCURRENCE_CTE}
+SELECT movie_id, neighbor_id, n_common, n_a, n_b FROM cooc"""
+MIN_SUPPORT_PAIRS_SQL = f"{PAIR_COOCCURRENCE_SQL} WHERE n_common >= 3"
+JACCARD_SCORES_SQL = f"""WITH {RATED_PAIRS_CTE}, {RATERS_CTE}, {COOCCURRENCE_CTE}, {SCORED_CTE}
+SELECT movie_id, neighbor_id, n_common, n_a, n_b, jaccard FROM scored"""
+TOP_K_NEIGHBORS_SQL = f"""WITH {NEIGHBORS_CTES}
+SELECT movie_id, neighbor_id, jaccard, rank FROM topk"""
+OFFLINE_MODEL_TRAINING_SQL = f"""WITH {NEIGHBORS_CTES}
+SELECT movie_id, neighbor_id, n_common, jaccard, rank FROM topk"""
+SYMMETRIC_ITEM_NEIGHBORS_SQL = f"""WITH {RATED_PAIRS_CTE}, {RATERS_CTE},
+pc AS (
+    SELECT a.movie_id, b.movie_id AS neighbor_id, count(*) AS n_common
+    FROM up a JOIN up b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    WHERE a.movie_id IN (SELECT movie_id FROM n WHERE n_raters >= 200)
+    GROUP BY a.movie_id, b.movie_id),
+cooc AS (
+    SELECT pc.movie_id, pc.neighbor_id, pc.n_common, na.n_raters AS n_a, nb.n_raters AS n_b
+    FROM pc JOIN n na ON na.movie_id = pc.movie_id JOIN n nb ON nb.movie_id = pc.neighbor_id),
+{SCORED_CTE}, {TOP_K_CTE}
+SELECT movie_id, neighbor_id, n_common, jaccard, rank FROM topk"""
+ROW_COUNT_NEIGHBORS_SQL = f"""WITH k AS (
+    SELECT user_id, movie_id, count(*) AS k FROM movie_ratings GROUP BY user_id, movie_id),
+n AS (SELECT movie_id, sum(k) AS n_raters FROM k GROUP BY movie_id),
+pc AS (
+    SELECT a.movie_id, b.movie_id AS neighbor_id, sum(a.k * b.k) AS n_common
+    FROM k a JOIN k b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+    WHERE a.movie_id IN (SELECT movie_id FROM n WHERE n_raters >= 200)
+    GROUP BY a.movie_id, b.movie_id
+    UNION ALL
+    SELECT movie_id, movie_id, sum(k * (k - 1) // 2) FROM k
+    WHERE movie_id IN (SELECT movie_id FROM n WHERE n_raters >= 200) GROUP BY movie_id),
+cooc AS (
+    SELECT pc.movie_id, pc.neighbor_id, pc.n_common, na.n_raters AS n_a, nb.n_raters AS n_b
+    FROM pc JOIN n na ON na.movie_id = pc.movie_id JOIN n nb ON nb.movie_id = pc.neighbor_id),
+{SCORED_CTE}, {TOP_K_CTE}
+SELECT movie_id, neighbor_id, n_common, jaccard, rank FROM topk"""
+SHORT_NEIGHBOR_LISTS_SQL = f"""WITH {NEIGHBORS_CTES}
+SELECT n.movie_id, n.n_raters, count(topk.neighbor_id) AS n_neighbors
+FROM n LEFT JOIN topk USING (movie_id)
+WHERE n.n_raters >= 200
+GROUP BY n.movie_id, n.n_raters HAVING count(topk.neighbor_id) < 3"""
+NEIGHBORS_WIDE_SQL = f"""WITH {NEIGHBORS_CTES}
+SELECT movie_id AS popular_id,
+       any_value({{'_1': neighbor_id, '_2': jaccard}}) FILTER (WHERE rank = 1) AS item_1,
+       any_value({{'_1': neighbor_id, '_2': jaccard}}) FILTER (WHERE rank = 2) AS item_2,
+       any_value({{'_1': neighbor_id, '_2': jaccard}}) FILTER (WHERE rank = 3) AS item_3
+FROM topk GROUP BY movie_id"""
+NEIGHBORS_UNPIVOT_SQL = TOP_K_NEIGHBORS_SQL

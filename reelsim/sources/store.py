@@ -57,6 +57,25 @@ class TableStore:
         entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
         return path
 
+    def write_parts(self, name: str, parts: dict[str, DataFrame]) -> str:
+        """Store several frames as one version of ``name`` (one subfolder per
+        part) behind a single commit, so readers see all parts or none."""
+        version = new_version()
+        path = f"{self.table_root(name)}/versions/{version}"
+        for part, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{path}/{part}")
+        entry = self.spark.createDataFrame(
+            [(version, path, int(time.time() * 1000))], LOG_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
+        return path
+
+    def committed_paths(self, name: str) -> list[str]:
+        """Paths of every committed version, oldest first.  The log holds one
+        small row per commit, so this is metadata, not table data."""
+        rows = self.log(name).orderBy("version").select("path").collect()
+        return [r["path"] for r in rows]
+
     def log(self, name: str) -> DataFrame:
         """The commit log of ``name``; empty when it was never written."""
         try:
