@@ -34,7 +34,10 @@ def user_blocks(pairs: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
 
 
 def with_blocks(items: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add ``n_blocks`` and the movie's ``blk`` within its user to ``items``."""
+    """Add ``n_blocks`` and the movie's ``blk`` within its user to ``items``.
+
+    ``blocks`` holds only heavy users; adaptive execution broadcasts it while
+    its runtime size is under the broadcast threshold and shuffles otherwise."""
     n_blocks = F.coalesce(F.col("n_blocks"), F.lit(1))
     return (
         items.join(blocks, "user_id", "left")
@@ -43,6 +46,16 @@ def with_blocks(items: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def blocked_items(
+    pairs: DataFrame, raters: DataFrame | None = None, block: int = PAIR_BLOCK
+) -> DataFrame:
+    """Rated pairs ready for the pair join: ``(user_id, movie_id, n_blocks,
+    blk)``, plus ``n_raters`` when ``raters`` is given.  Every pair query of a
+    job derives from this one table, so a job can compute it once."""
+    items = pairs if raters is None else pairs.join(raters, "movie_id")
+    return with_blocks(items, user_blocks(pairs, block))
+
+
 def _replicate(side: DataFrame, own: str, other: str) -> DataFrame:
     """Name this side's block ``own`` and copy each row once per block of the
     other side (one copy for single-block users)."""
@@ -50,24 +63,17 @@ def _replicate(side: DataFrame, own: str, other: str) -> DataFrame:
     return side.withColumnRenamed("blk", own).withColumn(other, copies).drop("n_blocks")
 
 
-def co_rated(
-    left: DataFrame,
-    right: DataFrame,
-    blocks: DataFrame,
-    condition: str = "lower",
-) -> DataFrame:
-    """Self-join of rated pairs on the user, block by block.
+def co_rated(left: DataFrame, right: DataFrame, condition: str = "lower") -> DataFrame:
+    """Self-join of blocked rated pairs on the user, block by block.
 
-    ``left`` and ``right`` hold ``user_id``, ``movie_id`` and any extra columns
-    (suffixed ``_a`` on the left and ``_b`` on the right by the caller).  The
-    result has ``user_id``, ``movie_id`` (from the left), ``neighbor_id`` (from
-    the right) and the extra columns.  ``condition`` is ``"lower"`` for
+    ``left`` and ``right`` come from ``blocked_items`` (possibly filtered or
+    with extra columns, suffixed ``_a`` and ``_b`` by the caller).  The result
+    has ``user_id``, ``movie_id`` (from the left), ``neighbor_id`` (from the
+    right) and the extra columns.  ``condition`` is ``"lower"`` for
     ``movie_id < neighbor_id`` or ``"different"`` for ``movie_id != neighbor_id``.
     """
-    lhs = _replicate(with_blocks(left, blocks), "blk_a", "blk_b")
-    rhs = _replicate(
-        with_blocks(right, blocks).withColumnRenamed("movie_id", "neighbor_id"), "blk_b", "blk_a"
-    )
+    lhs = _replicate(left, "blk_a", "blk_b")
+    rhs = _replicate(right.withColumnRenamed("movie_id", "neighbor_id"), "blk_b", "blk_a")
     keys = ["user_id", "blk_a", "blk_b"]
     if condition == "lower":
         residual: Column = F.col("l.movie_id") < F.col("r.neighbor_id")
@@ -88,31 +94,32 @@ def co_rated(
     )
 
 
-def corated_pairs(pairs: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
-    """Every ``(user_id, movie_id < neighbor_id)`` both rated by the user."""
-    blocks = user_blocks(pairs, block)
-    return co_rated(pairs, pairs, blocks, "lower")
+def corated_pairs(items: DataFrame) -> DataFrame:
+    """Every ``(user_id, movie_id < neighbor_id)`` both rated by the user,
+    from ``blocked_items`` without rater counts."""
+    side = items.select("user_id", "movie_id", "n_blocks", "blk")
+    return co_rated(side, side, "lower")
 
 
-def popular_anchor_pairs(
-    pairs: DataFrame, popular: DataFrame, block: int = PAIR_BLOCK
-) -> DataFrame:
-    """Co-rated pairs whose lower id is popular.  The filter is a semi-join on
-    the left input of the pair join, so unpopular anchors never pair up."""
-    blocks = user_blocks(pairs, block)
-    anchors = pairs.join(popular.select("movie_id"), "movie_id", "left_semi")
-    return co_rated(anchors, pairs, blocks, "lower")
+def popular_anchor_pairs(items: DataFrame, min_raters: int) -> DataFrame:
+    """Co-rated pairs whose lower id is popular, from ``blocked_items`` with
+    rater counts.  The filter applies to the left input of the pair join, so
+    unpopular anchors never pair up."""
+    anchors = items.where(F.col("n_raters") >= F.lit(min_raters)).select(
+        "user_id", "movie_id", "n_blocks", "blk"
+    )
+    partners = items.select("user_id", "movie_id", "n_blocks", "blk")
+    return co_rated(anchors, partners, "lower")
 
 
 def pair_cooccurrence(
-    pairs: DataFrame,
-    raters: DataFrame,
+    items: DataFrame,
     min_raters: int,
     min_partner_raters: int = 1,
     condition: str = "lower",
-    block: int = PAIR_BLOCK,
 ) -> DataFrame:
-    """Co-rater count of every anchored pair, with both movies' rater counts.
+    """Co-rater count of every anchored pair, with both movies' rater counts,
+    from ``blocked_items`` with rater counts.
 
     Anchors have ``n_raters >= min_raters``.  Partners with fewer than
     ``min_partner_raters`` raters are left out before the join; a caller that
@@ -121,15 +128,13 @@ def pair_cooccurrence(
     partial aggregate directly after the join, so the shuffle carries one row
     per pair and map task rather than one per co-rating user.
     """
-    counted = pairs.join(raters, "movie_id")
-    anchors = counted.where(F.col("n_raters") >= F.lit(min_raters)).withColumnRenamed(
+    anchors = items.where(F.col("n_raters") >= F.lit(min_raters)).withColumnRenamed(
         "n_raters", "n_a"
     )
-    partners = counted.where(F.col("n_raters") >= F.lit(min_partner_raters)).withColumnRenamed(
+    partners = items.where(F.col("n_raters") >= F.lit(min_partner_raters)).withColumnRenamed(
         "n_raters", "n_b"
     )
-    blocks = user_blocks(pairs, block)
-    joined = co_rated(anchors, partners, blocks, condition)
+    joined = co_rated(anchors, partners, condition)
     return joined.groupBy("movie_id", "neighbor_id", "n_a", "n_b").agg(
         F.count(F.lit(1)).alias("n_common")
     ).select(*PAIR_COLUMNS)
@@ -179,7 +184,7 @@ def row_count_pairs(ratings: DataFrame, min_raters: int, block: int = PAIR_BLOCK
     )
     blocks = user_blocks(multiplicity, block)
     cross = (
-        co_rated(anchors, partners, blocks, "lower")
+        co_rated(with_blocks(anchors, blocks), with_blocks(partners, blocks), "lower")
         .groupBy("movie_id", "neighbor_id", "n_a", "n_b")
         .agg(F.sum(F.col("k_a") * F.col("k_b")).alias("n_common"))
     )

@@ -18,7 +18,7 @@ from reelsim.operators import stats
 from reelsim.plans.store_location import store_for
 from reelsim.plans import training
 from reelsim.plans.training import train_neighbors
-from reelsim.sources.model_tables import NEIGHBORS_TABLE
+from reelsim.sources.model_tables import save_model
 from reelsim.sources import tables, uploads
 from reelsim.sources.store import TableStore
 
@@ -62,7 +62,9 @@ def merge_catalog_uploads(movies: DataFrame, lines: DataFrame) -> DataFrame:
 def _blocked_pairs(
     left: DataFrame, right: DataFrame, blocks: DataFrame
 ) -> DataFrame:
-    return P.co_rated(left, right, blocks, "lower").select("movie_id", "neighbor_id")
+    return P.co_rated(
+        P.with_blocks(left, blocks), P.with_blocks(right, blocks), "lower"
+    ).select("movie_id", "neighbor_id")
 
 
 def update_cooccurrence(
@@ -204,12 +206,13 @@ def retrain_after_ingest(
     top_k: int = TOP_K,
     store_root: str | None = None,
 ) -> DataFrame:
-    """Ingest the rating uploads, then retrain the neighbour table on the
-    stored merged history and store it."""
+    """Ingest the rating uploads, then retrain on the stored merged history
+    and commit a new model version (neighbours and averages), which a
+    running stream picks up at its next micro-batch."""
     merged = rating_file_ingest(spark, tables_dir, store_root)
     neighbors = train_neighbors(merged, min_raters, min_common, top_k)
-    store = store_for(spark, tables_dir, store_root)
-    return _store_rows(store, NEIGHBORS_TABLE, neighbors)
+    item_stats = stats.item_average_rating(merged, tables.movies(spark, tables_dir))
+    return save_model(store_for(spark, tables_dir, store_root), neighbors, item_stats, top_k)
 
 
 def incremental_cooccurrence_update(
@@ -230,7 +233,9 @@ def incremental_cooccurrence_update(
     pair_schema = "user_id bigint, movie_id bigint"
     if not store.exists(COOCCURRENCE_TABLE):
         base = stats.rated_pairs(tables.movie_ratings(spark, tables_dir))
-        counts = P.pair_cooccurrence(base, stats.item_raters(base), min_raters)
+        counts = P.pair_cooccurrence(
+            P.blocked_items(base, stats.item_raters(base)), min_raters
+        )
         store.write_parts(COOCCURRENCE_TABLE, {"counts": counts, "added": base})
     commits = store.committed_paths(COOCCURRENCE_TABLE)
     covered = spark.read.schema(pair_schema).parquet(*[f"{p}/added" for p in commits])

@@ -14,8 +14,7 @@ from reelsim.sources import tables
 from reelsim.sources.model_tables import (
     ITEM_STATS_TABLE,
     NEIGHBORS_WIDE_TABLE,
-    load_model,
-    save_model,
+    load_sink_tables,
 )
 
 
@@ -46,14 +45,11 @@ def sink_neighbors_wide(
 def scan_model(
     spark: SparkSession, tables_dir: str, top_k: int = TOP_K, store_root: str | None = None
 ) -> DataFrame:
-    """Train and store the model, then load both stored tables for scoring
-    and return the neighbours in long form."""
-    store = store_for(spark, tables_dir, store_root)
-    neighbors, item_stats = train_model(
-        tables.movie_ratings(spark, tables_dir), tables.movies(spark, tables_dir), top_k=top_k
-    )
-    save_model(store, neighbors, item_stats, top_k)
-    loaded, _ = load_model(store, top_k)
+    """Store both sink tables, then load them back with declared schemas for
+    scoring and return the neighbours in long form."""
+    sink_item_stats(spark, tables_dir, store_root)
+    sink_neighbors_wide(spark, tables_dir, top_k, store_root)
+    loaded, _ = load_sink_tables(store_for(spark, tables_dir, store_root), top_k)
     return loaded
 
 

@@ -12,11 +12,13 @@ the neighbours; the average-rating table is trained alongside.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelsim.config import MIN_COMMON, MIN_RATERS, PAIR_BLOCK, TOP_K
 from reelsim.operators import pairs as P
 from reelsim.operators import reshape
 from reelsim.operators import stats
+from reelsim.plans.lineage import cut_lineage
 from reelsim.plans.store_location import store_for
 from reelsim.sources import tables
 from reelsim.sources.model_tables import NEIGHBOR_COLUMNS, save_model
@@ -25,6 +27,18 @@ from reelsim.sources.model_tables import NEIGHBOR_COLUMNS, save_model
 # ---------------------------------------------------------------- DataFrame level
 
 
+def rated_items(ratings: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """Distinct rated pairs with rater counts and pair-join blocks, computed
+    once: ``(user_id, movie_id, n_raters, n_blocks, blk)``."""
+    pairs = stats.rated_pairs(ratings)
+    return cut_lineage(P.blocked_items(pairs, stats.item_raters(pairs), block))
+
+
+def raters_of(items: DataFrame) -> DataFrame:
+    """``(movie_id, n_raters)`` from ``rated_items``."""
+    return items.groupBy("movie_id").agg(F.max("n_raters").alias("n_raters"))
+
+
 def train_neighbors(
     ratings: DataFrame,
     min_raters: int = MIN_RATERS,
@@ -39,15 +53,11 @@ def train_neighbors(
     fewer than ``min_common`` raters are left out before the pair join, since
     such a pair can never reach ``min_common`` common raters.
     """
-    pairs = stats.rated_pairs(ratings)
-    raters = stats.item_raters(pairs)
     counts = P.pair_cooccurrence(
-        pairs,
-        raters,
+        rated_items(ratings, block),
         min_raters,
         min_partner_raters=min_common,
         condition="different" if symmetric else "lower",
-        block=block,
     )
     scored = P.jaccard_scores(P.min_support_pairs(counts, min_common))
     return P.top_k_neighbors(scored, top_k).select(*NEIGHBOR_COLUMNS)
@@ -111,24 +121,24 @@ def user_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corated_pairs(spark: SparkSession, tables_dir: str, block: int = PAIR_BLOCK) -> DataFrame:
     """Every pair of distinct movies one user rated, lower id first."""
-    return P.corated_pairs(stats.rated_pairs(tables.movie_ratings(spark, tables_dir)), block)
+    pairs = stats.rated_pairs(tables.movie_ratings(spark, tables_dir))
+    return P.corated_pairs(cut_lineage(P.blocked_items(pairs, block=block)))
 
 
 def popular_anchor_pairs(
     spark: SparkSession, tables_dir: str, min_raters: int = MIN_RATERS, block: int = PAIR_BLOCK
 ) -> DataFrame:
     """Co-rated pairs whose lower id is popular."""
-    pairs = stats.rated_pairs(tables.movie_ratings(spark, tables_dir))
-    popular = stats.popular_items(stats.item_raters(pairs), min_raters)
-    return P.popular_anchor_pairs(pairs, popular, block)
+    items = rated_items(tables.movie_ratings(spark, tables_dir), block)
+    return P.popular_anchor_pairs(items, min_raters)
 
 
 def pair_cooccurrence(
     spark: SparkSession, tables_dir: str, min_raters: int = MIN_RATERS, block: int = PAIR_BLOCK
 ) -> DataFrame:
     """Common raters of every anchored pair with both rater counts."""
-    pairs = stats.rated_pairs(tables.movie_ratings(spark, tables_dir))
-    return P.pair_cooccurrence(pairs, stats.item_raters(pairs), min_raters, block=block)
+    items = rated_items(tables.movie_ratings(spark, tables_dir), block)
+    return P.pair_cooccurrence(items, min_raters)
 
 
 def min_support_pairs(
@@ -139,10 +149,8 @@ def min_support_pairs(
     block: int = PAIR_BLOCK,
 ) -> DataFrame:
     """Anchored pairs with at least ``min_common`` common raters."""
-    pairs = stats.rated_pairs(tables.movie_ratings(spark, tables_dir))
-    counts = P.pair_cooccurrence(
-        pairs, stats.item_raters(pairs), min_raters, min_partner_raters=min_common, block=block
-    )
+    items = rated_items(tables.movie_ratings(spark, tables_dir), block)
+    counts = P.pair_cooccurrence(items, min_raters, min_partner_raters=min_common)
     return P.min_support_pairs(counts, min_common)
 
 
@@ -204,9 +212,11 @@ def short_neighbor_lists(
     top_k: int = TOP_K,
 ) -> DataFrame:
     """Popular movies with fewer than ``top_k`` neighbours, and how many."""
-    ratings = tables.movie_ratings(spark, tables_dir)
-    popular = stats.popular_items(stats.item_raters(stats.rated_pairs(ratings)), min_raters)
-    neighbors = train_neighbors(ratings, min_raters, min_common, top_k)
+    items = rated_items(tables.movie_ratings(spark, tables_dir))
+    popular = stats.popular_items(raters_of(items), min_raters)
+    counts = P.pair_cooccurrence(items, min_raters, min_partner_raters=min_common)
+    scored = P.jaccard_scores(P.min_support_pairs(counts, min_common))
+    neighbors = P.top_k_neighbors(scored, top_k)
     return P.short_neighbor_lists(popular, neighbors, top_k)
 
 

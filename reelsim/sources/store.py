@@ -48,9 +48,17 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame) -> str:
         """Store ``df`` as the newest version of ``name``; return its path."""
-        version = new_version()
-        path = f"{self.table_root(name)}/versions/{version}"
+        version, path = self.begin(name)
         df.write.mode("errorifexists").parquet(path)
+        return self.commit(name, version, path)
+
+    def begin(self, name: str) -> tuple[str, str]:
+        """Reserve a new, not yet visible version of ``name``: ``(version, path)``."""
+        version = new_version()
+        return version, f"{self.table_root(name)}/versions/{version}"
+
+    def commit(self, name: str, version: str, path: str) -> str:
+        """Make a completely written version the newest one."""
         entry = self.spark.createDataFrame(
             [(version, path, int(time.time() * 1000))], LOG_SCHEMA
         )
@@ -60,15 +68,10 @@ class TableStore:
     def write_parts(self, name: str, parts: dict[str, DataFrame]) -> str:
         """Store several frames as one version of ``name`` (one subfolder per
         part) behind a single commit, so readers see all parts or none."""
-        version = new_version()
-        path = f"{self.table_root(name)}/versions/{version}"
+        version, path = self.begin(name)
         for part, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{path}/{part}")
-        entry = self.spark.createDataFrame(
-            [(version, path, int(time.time() * 1000))], LOG_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
-        return path
+        return self.commit(name, version, path)
 
     def committed_paths(self, name: str) -> list[str]:
         """Paths of every committed version, oldest first.  The log holds one
