@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelsim.config import MIN_COMMON, MIN_RATERS, PAIR_BLOCK, TOP_K
 from reelsim.operators import pairs as P
-from reelsim.operators import reshape
+from reelsim.operators import minhash, reshape
 from reelsim.operators import stats
 from reelsim.plans.lineage import cut_lineage
 from reelsim.plans.store_location import store_for
@@ -320,3 +320,17 @@ SELECT movie_id AS popular_id,
        any_value({{'_1': neighbor_id, '_2': jaccard}}) FILTER (WHERE rank = 3) AS item_3
 FROM topk GROUP BY movie_id"""
 NEIGHBORS_UNPIVOT_SQL = TOP_K_NEIGHBORS_SQL
+
+
+def minhash_item_neighbors(
+    spark: SparkSession,
+    tables_dir: str,
+    min_raters: int = MIN_RATERS,
+    min_common: int = MIN_COMMON,
+    top_k: int = TOP_K,
+) -> DataFrame:
+    """Approximate neighbour lists from MinHash signatures, without the
+    exact pair join over every co-rating user."""
+    pairs = cut_lineage(stats.rated_pairs(tables.movie_ratings(spark, tables_dir)))
+    raters = stats.item_raters(pairs)
+    return minhash.minhash_neighbors(pairs, raters, min_raters, min_common, top_k)

@@ -124,3 +124,42 @@ def test_training_plan_has_no_python_or_cartesian_step(spark):
     plan = train_neighbors(golden_ratings(spark))._jdf.queryExecution().executedPlan().toString()
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
+
+
+def test_minhash_finds_the_exact_neighbours_of_clear_cases(spark):
+    from reelsim.operators import minhash
+
+    ratings = golden_ratings(spark)
+    pairs = stats.rated_pairs(ratings)
+    approx = rows(
+        minhash.minhash_neighbors(pairs, stats.item_raters(pairs), 200, 3, 3),
+        "movie_id", "neighbor_id", "rank",
+    )
+    exact = rows(train_neighbors(ratings), "movie_id", "neighbor_id", "rank")
+    assert approx == exact
+
+
+def test_minhash_meets_its_accuracy_bounds(spark, tables_root):
+    """Against brute-force exact scores: every row is a real supported pair,
+    estimates are close, and clearly better pairs are found."""
+    import os
+    from collections import defaultdict
+
+    from reelsim.plans import training
+
+    folder = os.path.join(tables_root, "sf0.01")
+    approx = {(r.movie_id, r.neighbor_id): r.jaccard for r in training.minhash_item_neighbors(spark, folder).collect()}
+    exact = {(r.movie_id, r.neighbor_id): r.jaccard for r in training.jaccard_scores(spark, folder).collect()}
+    per_anchor = defaultdict(list)
+    for (a, _), j in exact.items():
+        per_anchor[a].append(j)
+    kth = {a: (sorted(v, reverse=True)[2] if len(v) >= 3 else 0.0) for a, v in per_anchor.items()}
+    assert approx and all(k in exact for k in approx)
+    assert sum(abs(j - exact[k]) <= 0.05 for k, j in approx.items()) >= 0.99 * len(approx)
+    clear = [k for k, j in exact.items() if j > kth[k[0]] + 0.1]
+    assert sum(k in approx for k in clear) >= 0.95 * len(clear)
+    assert sum(exact[k] >= kth[k[0]] - 0.1 for k in approx) >= 0.95 * len(approx)
+    counts = defaultdict(int)
+    for a, _ in approx:
+        counts[a] += 1
+    assert max(counts.values()) <= 3
