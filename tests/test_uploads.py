@@ -96,3 +96,20 @@ def test_messages_read_only_the_first_two_fields(spark):
     assert events == [(0, 1, 10), (1, 1, 10), (8, 2, 3)]
     rejected = sorted(r.offset for r in messages.message_quarantine(df).collect())
     assert rejected == [2, 3, 4, 5, 6, 7, 9]
+
+
+def test_raw_upload_files_keep_line_numbers(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    # Made-up upload files: one with CRLF endings and a byte-order mark, one without a final newline.
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as fh:
+        fh.write("﻿userId,movieId,rating,timestamp\r\n1,10,4.0,5\r\n2,x,3,5\r\n")
+    with open(os.path.join(folder, "b.csv"), "w", newline="") as fh:
+        fh.write("userId,movieId,rating,timestamp\n3,30,4.5,7")
+    lines = uploads.read_upload_files(spark, folder)
+    ok = sorted((os.path.basename(r.file_name), r.line_no, r.user_id) for r in uploads.scan_ratings_csv(lines).collect())
+    assert ok == [("a.csv", 2, 1), ("b.csv", 2, 3)]
+    bad = [(os.path.basename(r.file_name), r.line_no, r.reason) for r in uploads.malformed_rating_lines(lines).collect()]
+    assert bad == [("a.csv", 3, "bad_id")]
