@@ -232,7 +232,8 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, similar: int = SIMILAR) -
     families = stored(families, "families")
     sized = families.join(
         families.groupBy("component").agg(F.count("*").alias("members")).where("members > 1"), "component")
-    grouped = texts(docs).join(
+    # One way to join at every size; the families of a large corpus can't be broadcast.
+    grouped = texts(docs).hint("merge").join(
         sized.select(F.col("node").alias("doc_id"), F.col("component").alias("family"),
                      F.ceil(F.col("members") / BLOCK_SETS).alias("blocks")), "doc_id")
 

@@ -18,6 +18,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,6 +177,7 @@ def shared_grams(grams: DataFrame) -> DataFrame:
 def _surroundings(batches):
     """The blocks of a text whose gram is in its list."""
     for batch in batches:
+        batch = batch.filter(pc.greater(pc.list_value_length(batch[2]), 0))
         for rows in slices(batch, 1, SLICE):
             data, offsets = text_buffer(rows[1])
             row, start, end, grams = blocks(data, offsets)
@@ -293,7 +295,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     shared = stored(
         shared_grams(picked_grams(keyed)).groupBy("text_key").agg(F.collect_list("gram").alias("grams"))
         .join(firsts, "text_key").select(F.col("first_id").alias("doc_id"), "grams"), "shared-grams")
-    near = texts(docs).join(shared, "doc_id").select("doc_id", "text", "grams").mapInArrow(_surroundings, BLOCKS)
+    # Both joins keep every text, so they read one shuffle of the texts.
+    near = texts(docs).join(shared, "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("grams", F.array().cast("array<bigint>")).alias("grams")
+    ).mapInArrow(_surroundings, BLOCKS)
     spans = near.repartition("gram").mapInArrow(_compare, SPANS)
     by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     first = firsts.select(F.col("first_id").alias("doc_id"), F.lit(False).alias("copy"))

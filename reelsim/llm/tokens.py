@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 ID_DTYPE = np.dtype("<u4")
 # Distinct pieces, and words, remembered per worker; beyond it a memory starts anew.
-MEMORY_PIECES = 1 << 19
+MEMORY_PIECES = 1 << 20
 _INSIDE_WHITE_SPACE = re.compile(r"\s (?:\s|\Z)|\A (?:\s|\Z)")
 
 
