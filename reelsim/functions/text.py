@@ -14,8 +14,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # An optional sign, digits, and optionally a decimal point with more digits.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # One CSV field followed by its comma: quoted runs and plain characters.
-# Applied to ``line || ','`` after the quotes are known to balance.
-CSV_FIELD_PATTERN = r'((?:"[^"]*"|[^,"])*),'
+# Applied to ``line || ','`` after the quotes are known to balance.  The
+# possessive repeats never step back, so a field may be of any length.
+CSV_FIELD_PATTERN = r'((?:"[^"]*+"|[^,"]++)*+),'
 
 
 def strip_chars(col: Column, chars: str) -> Column:

@@ -15,6 +15,7 @@ from reelsim import schemas
 from reelsim.config import MIN_COMMON, MIN_RATERS, PAIR_BLOCK, TOP_K
 from reelsim.operators import pairs as P
 from reelsim.operators import stats
+from reelsim.plans.lineage import written
 from reelsim.plans.store_location import store_for
 from reelsim.plans import training
 from reelsim.plans.training import train_neighbors
@@ -73,12 +74,14 @@ def update_cooccurrence(
     incoming: DataFrame,
     min_raters: int = MIN_RATERS,
     block: int = PAIR_BLOCK,
+    counted_from: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Bring stored pair counts up to date with new rated pairs.
 
     ``covered`` holds the distinct ``(user_id, movie_id)`` the stored
     ``counts`` ``(movie_id, neighbor_id, n_common)`` were built from;
-    ``incoming`` holds rated pairs, old or new.  Returns ``(delta, updated)``:
+    ``incoming`` holds rated pairs, old or new.  ``counted_from`` is the
+    ``min_raters`` of the stored counts, if it was another one.  Returns ``(delta, updated)``:
     the pairs not covered before, and counts equal to a full recount over
     ``covered + delta``, with ``n_a`` and ``n_b`` from the merged set.
 
@@ -86,12 +89,14 @@ def update_cooccurrence(
     pairs with at least one new side are enumerated for anchors that were
     already popular; anchors that become popular are counted from scratch.
     """
-    delta = incoming.select("user_id", "movie_id").distinct().join(
+    delta = written(incoming.select("user_id", "movie_id").distinct().join(
         covered, ["user_id", "movie_id"], "left_anti"
-    )
+    ))
     merged = covered.unionByName(delta)
-    old_popular = stats.popular_items(stats.item_raters(covered), min_raters).select("movie_id")
-    raters = stats.item_raters(merged)
+    old_popular = written(
+        stats.popular_items(stats.item_raters(covered), counted_from or min_raters).select("movie_id")
+    )
+    raters = written(stats.item_raters(merged))
     new_popular = stats.popular_items(raters, min_raters).select("movie_id")
     fresh = new_popular.join(old_popular, "movie_id", "left_anti")
 
@@ -118,11 +123,14 @@ def update_cooccurrence(
             .alias("n_common"),
         )
     )
-    recounted = _blocked_pairs(
-        merged.join(fresh, "movie_id", "left_semi"), merged, P.user_blocks(merged, block)
-    ).groupBy("movie_id", "neighbor_id").agg(F.count(F.lit(1)).alias("n_common"))
+    kept = carried.join(new_popular, "movie_id", "left_semi")
+    if not fresh.isEmpty():
+        recounted = _blocked_pairs(
+            merged.join(fresh, "movie_id", "left_semi"), merged, P.user_blocks(merged, block)
+        ).groupBy("movie_id", "neighbor_id").agg(F.count(F.lit(1)).alias("n_common"))
+        kept = kept.unionByName(recounted)
     updated = (
-        carried.unionByName(recounted)
+        kept
         .join(raters.withColumnRenamed("n_raters", "n_a"), "movie_id")
         .join(
             raters.select(F.col("movie_id").alias("neighbor_id"), F.col("n_raters").alias("n_b")),
@@ -178,14 +186,27 @@ def rating_file_ingest(
     spark: SparkSession, tables_dir: str, store_root: str | None = None
 ) -> DataFrame:
     """Quarantine bad upload lines, merge the valid ones into the history,
-    store the merged history as its new version and return it."""
+    store the merged history as its new version and return it.
+
+    The history is the rating table together with what earlier ingests stored;
+    the same rule picks the row of a user and movie whatever the order."""
     lines = tables.rating_uploads(spark, tables_dir)
     store = store_for(spark, tables_dir, store_root)
     store.write(RATING_LINE_QUARANTINE, uploads.malformed_rating_lines(lines))
-    merged = merge_rating_uploads(tables.movie_ratings(spark, tables_dir), lines)
+    history = tables.movie_ratings(spark, tables_dir).select(*RATING_COLUMNS)
+    earlier = store.read(HISTORY_TABLE, history.schema)
+    merged = merge_rating_uploads(history.unionByName(earlier), lines)
     return _store_rows(store, HISTORY_TABLE, merged).select(*RATING_COLUMNS)
 
 
+def current_catalog(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
+    """The catalog as earlier ingests stored it, with any movies that the
+    catalog table has gained since."""
+    movies = tables.movies(spark, tables_dir).select("movie_id", "title", "genres")
+    earlier = store.read(CATALOG_TABLE, movies.schema)
+    return earlier.unionByName(movies.join(earlier.select("movie_id"), "movie_id", "left_anti"))
+
+
 def catalog_file_ingest(
     spark: SparkSession, tables_dir: str, store_root: str | None = None
 ) -> DataFrame:
@@ -194,7 +215,7 @@ def catalog_file_ingest(
     lines = tables.catalog_uploads(spark, tables_dir)
     store = store_for(spark, tables_dir, store_root)
     store.write(CATALOG_LINE_QUARANTINE, uploads.malformed_catalog_lines(lines))
-    merged = merge_catalog_uploads(tables.movies(spark, tables_dir), lines)
+    merged = merge_catalog_uploads(current_catalog(spark, tables_dir, store), lines)
     return _store_rows(store, CATALOG_TABLE, merged)
 
 
@@ -211,8 +232,9 @@ def retrain_after_ingest(
     running stream picks up at its next micro-batch."""
     merged = rating_file_ingest(spark, tables_dir, store_root)
     neighbors = train_neighbors(merged, min_raters, min_common, top_k)
-    item_stats = stats.item_average_rating(merged, tables.movies(spark, tables_dir))
-    return save_model(store_for(spark, tables_dir, store_root), neighbors, item_stats, top_k)
+    store = store_for(spark, tables_dir, store_root)
+    item_stats = stats.item_average_rating(merged, current_catalog(spark, tables_dir, store))
+    return save_model(store, neighbors, item_stats, top_k)
 
 
 def incremental_cooccurrence_update(
@@ -231,12 +253,15 @@ def incremental_cooccurrence_update(
     """
     store = store_for(spark, tables_dir, store_root)
     pair_schema = "user_id bigint, movie_id bigint"
+    threshold = spark.createDataFrame([(min_raters,)], "min_raters bigint")
     if not store.exists(COOCCURRENCE_TABLE):
         base = stats.rated_pairs(tables.movie_ratings(spark, tables_dir))
         counts = P.pair_cooccurrence(
             P.blocked_items(base, stats.item_raters(base)), min_raters
         )
-        store.write_parts(COOCCURRENCE_TABLE, {"counts": counts, "added": base})
+        store.write_parts(
+            COOCCURRENCE_TABLE, {"counts": counts, "added": base, "threshold": threshold}
+        )
     commits = store.committed_paths(COOCCURRENCE_TABLE)
     covered = spark.read.schema(pair_schema).parquet(*[f"{p}/added" for p in commits])
     counts = spark.read.schema(schemas.PAIR_COUNTS).parquet(f"{commits[-1]}/counts")
@@ -244,8 +269,13 @@ def incremental_cooccurrence_update(
     incoming = incoming.select("user_id", "movie_id").unionByName(
         tables.movie_ratings(spark, tables_dir).select("user_id", "movie_id")
     )
-    delta, updated = update_cooccurrence(covered, counts, incoming, min_raters)
-    path = store.write_parts(COOCCURRENCE_TABLE, {"counts": updated, "added": delta})
+    counted_from = spark.read.parquet(f"{commits[-1]}/threshold").first()["min_raters"]
+    delta, updated = update_cooccurrence(
+        covered, counts, incoming, min_raters, counted_from=counted_from
+    )
+    path = store.write_parts(
+        COOCCURRENCE_TABLE, {"counts": updated, "added": delta, "threshold": threshold}
+    )
     return spark.read.schema(schemas.PAIR_COUNTS).parquet(f"{path}/counts")
 
 

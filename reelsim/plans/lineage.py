@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from reelsim.config import shared_root
@@ -22,3 +24,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now, write it to the shared folder and read it back.
+
+    Unlike a checkpoint, a scan has no partitioning of its own.  A join with it
+    shuffles both sides, and adaptive execution can then split a hot key."""
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/reelsim-steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -19,37 +19,53 @@ from reelsim.sources.model_tables import (
 
 
 def sink_item_stats(
-    spark: SparkSession, tables_dir: str, store_root: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    store_root: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Store the average-rating table as its new version and read it back."""
+    """Store the average-rating table as its new version, in the given Spark
+    format, and read it back."""
     item_stats = stats.item_average_rating(
         tables.movie_ratings(spark, tables_dir), tables.movies(spark, tables_dir)
     )
-    store = store_for(spark, tables_dir, store_root)
-    path = store.write(ITEM_STATS_TABLE, item_stats)
-    return spark.read.schema(schemas.ITEM_STATS).parquet(path)
+    store = store_for(spark, tables_dir, store_root, fmt, options)
+    store.write(ITEM_STATS_TABLE, item_stats)
+    return store.read(ITEM_STATS_TABLE, schemas.ITEM_STATS)
 
 
 def sink_neighbors_wide(
-    spark: SparkSession, tables_dir: str, top_k: int = TOP_K, store_root: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    top_k: int = TOP_K,
+    store_root: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Store the neighbour table in wide form and read it back."""
+    """Store the neighbour table in wide form, in the given Spark format, and
+    read it back."""
     neighbors, _ = train_model(
         tables.movie_ratings(spark, tables_dir), tables.movies(spark, tables_dir), top_k=top_k
     )
-    store = store_for(spark, tables_dir, store_root)
-    path = store.write(NEIGHBORS_WIDE_TABLE, reshape.neighbors_wide(neighbors, top_k))
-    return spark.read.schema(schemas.neighbors_wide(top_k)).parquet(path)
+    store = store_for(spark, tables_dir, store_root, fmt, options)
+    store.write(NEIGHBORS_WIDE_TABLE, reshape.neighbors_wide(neighbors, top_k))
+    return store.read(NEIGHBORS_WIDE_TABLE, schemas.neighbors_wide(top_k))
 
 
 def scan_model(
-    spark: SparkSession, tables_dir: str, top_k: int = TOP_K, store_root: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    top_k: int = TOP_K,
+    store_root: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Store both sink tables, then load them back with declared schemas for
     scoring and return the neighbours in long form."""
-    sink_item_stats(spark, tables_dir, store_root)
-    sink_neighbors_wide(spark, tables_dir, top_k, store_root)
-    loaded, _ = load_sink_tables(store_for(spark, tables_dir, store_root), top_k)
+    sink_item_stats(spark, tables_dir, store_root, fmt, options)
+    sink_neighbors_wide(spark, tables_dir, top_k, store_root, fmt, options)
+    loaded, _ = load_sink_tables(store_for(spark, tables_dir, store_root, fmt, options), top_k)
     return loaded
 
 

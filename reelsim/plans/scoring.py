@@ -10,10 +10,12 @@ from reelsim import schemas
 from reelsim.config import LIMIT, MIN_COMMON, MIN_RATERS, TOP_K
 from reelsim.operators import recommend as R
 from reelsim.operators import stats
+from reelsim.plans.lineage import written
 from reelsim.plans.store_location import store_for
 from reelsim.plans import training
 from reelsim.plans.training import train_neighbors
 from reelsim.sources import tables
+from reelsim.sources.model_tables import load_model_at
 
 USER_STATE_TABLE = "user_state"
 
@@ -29,11 +31,16 @@ def _model(
     min_raters: int = MIN_RATERS,
     min_common: int = MIN_COMMON,
     top_k: int = TOP_K,
+    model: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
+    """The stored model version at ``model``, or one trained now.  A trained one
+    is written first, so that joins with a hot movie can be split."""
+    if model is not None:
+        return load_model_at(store_for(spark, tables_dir), model, top_k)
     ratings = tables.movie_ratings(spark, tables_dir)
     neighbors = train_neighbors(ratings, min_raters, min_common, top_k)
     item_stats = stats.item_average_rating(ratings, tables.movies(spark, tables_dir))
-    return neighbors, item_stats
+    return written(neighbors), written(item_stats)
 
 
 def _stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +61,7 @@ def explode_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candidate_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighbours of every stored history movie, once per source movie."""
-    neighbors = train_neighbors(tables.movie_ratings(spark, tables_dir))
+    neighbors = written(train_neighbors(tables.movie_ratings(spark, tables_dir)))
     return R.candidate_lookup(_stored_history(spark, tables_dir), neighbors)
 
 
@@ -92,18 +99,20 @@ def recommendation_ids(spark: SparkSession, tables_dir: str, limit: int = LIMIT)
 
 
 def batch_recommend_registered(
-    spark: SparkSession, tables_dir: str, limit: int = LIMIT
+    spark: SparkSession, tables_dir: str, limit: int = LIMIT, model: str | None = None
 ) -> DataFrame:
-    """Long-form recommendations for every registered user's stored history."""
-    neighbors, item_stats = _model(spark, tables_dir)
+    """Long-form recommendations for every registered user's stored history,
+    from the stored model version at ``model`` or else a model trained now."""
+    neighbors, item_stats = _model(spark, tables_dir, model=model)
     return R.recommend(_stored_history(spark, tables_dir), neighbors, item_stats, limit)
 
 
 def recommend_from_rating_history(
-    spark: SparkSession, tables_dir: str, limit: int = LIMIT
+    spark: SparkSession, tables_dir: str, limit: int = LIMIT, model: str | None = None
 ) -> DataFrame:
-    """Long-form recommendations taking every movie a user rated as history."""
-    neighbors, item_stats = _model(spark, tables_dir)
+    """Long-form recommendations taking every movie a user rated as history,
+    from the stored model version at ``model`` or else a model trained now."""
+    neighbors, item_stats = _model(spark, tables_dir, model=model)
     history = stats.rated_pairs(tables.movie_ratings(spark, tables_dir))
     return R.recommend(history, neighbors, item_stats, limit)
 

@@ -24,9 +24,16 @@ def dataset_key(tables_dir: str) -> str:
     return f"{tail}-{digest}"
 
 
-def store_for(spark: SparkSession, tables_dir: str, root: str | None = None) -> TableStore:
+def store_for(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> TableStore:
     """The table store of ``tables_dir``: ``root`` if given, else a folder below
-    the session's shared checkpoint folder."""
+    the session's shared checkpoint folder.  ``fmt`` and ``options`` are those
+    of Spark's readers and writers."""
     if root is None:
         root = f"{shared_root(spark)}/reelsim/{dataset_key(tables_dir)}"
-    return TableStore(spark, root)
+    return TableStore(spark, root, fmt, options)

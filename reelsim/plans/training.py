@@ -18,7 +18,7 @@ from reelsim.config import MIN_COMMON, MIN_RATERS, PAIR_BLOCK, TOP_K
 from reelsim.operators import pairs as P
 from reelsim.operators import minhash, reshape
 from reelsim.operators import stats
-from reelsim.plans.lineage import cut_lineage
+from reelsim.plans.lineage import cut_lineage, written
 from reelsim.plans.store_location import store_for
 from reelsim.sources import tables
 from reelsim.sources.model_tables import NEIGHBOR_COLUMNS, save_model
@@ -29,9 +29,12 @@ from reelsim.sources.model_tables import NEIGHBOR_COLUMNS, save_model
 
 def rated_items(ratings: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """Distinct rated pairs with rater counts and pair-join blocks, computed
-    once: ``(user_id, movie_id, n_raters, n_blocks, blk)``."""
-    pairs = stats.rated_pairs(ratings)
-    return cut_lineage(P.blocked_items(pairs, stats.item_raters(pairs), block))
+    once: ``(user_id, movie_id, n_raters, n_blocks, blk)``.
+
+    The history is read once, for the pairs.  The counts are joined as a
+    written table, so that a movie with many raters can be split."""
+    pairs = written(stats.rated_pairs(ratings))
+    return cut_lineage(P.blocked_items(pairs, written(stats.item_raters(pairs)), block))
 
 
 def raters_of(items: DataFrame) -> DataFrame:

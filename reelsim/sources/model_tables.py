@@ -22,7 +22,6 @@ from reelsim.sources.store import TableStore
 
 MODEL_TABLE = "model"
 ITEM_STATS_TABLE = "item_stats"
-NEIGHBORS_TABLE = "neighbors"
 NEIGHBORS_WIDE_TABLE = "neighbors_wide"
 
 NEIGHBOR_COLUMNS = ["movie_id", "neighbor_id", "n_common", "jaccard", "rank"]

@@ -34,10 +34,17 @@ def new_version() -> str:
 
 
 class TableStore:
-    """Named, versioned tables below ``root``."""
+    """Named, versioned tables below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``fmt`` and ``options`` name the Spark format of the tables that ``write``
+    and ``read`` handle; the commit log is always Parquet."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, fmt: str = "parquet", options: dict[str, str] | None = None
+    ):
         self.spark = spark
+        self.format = fmt
+        self.options = options or {}
         self.root = root.rstrip("/")
 
     def table_root(self, name: str) -> str:
@@ -49,7 +56,7 @@ class TableStore:
     def write(self, name: str, df: DataFrame) -> str:
         """Store ``df`` as the newest version of ``name``; return its path."""
         version, path = self.begin(name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.format(self.format).options(**self.options).mode("errorifexists").save(path)
         return self.commit(name, version, path)
 
     def begin(self, name: str) -> tuple[str, str]:
@@ -102,4 +109,4 @@ class TableStore:
         path = self.latest_path(name)
         if path is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.format(self.format).options(**self.options).schema(schema).load(path)
