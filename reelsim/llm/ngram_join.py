@@ -11,7 +11,10 @@
    can't reach the threshold.
 4. Links become connected components.
 
-No similar pair is lost.  A large family is dealt into blocks, and each pair of
+At a similarity of 0.9 and more no similar pair is lost.  Below that, parts that
+small would join unrelated texts; larger parts, dealt several times, then miss a
+pair right at the threshold once in about 3,000 times and others less.  A large
+family is dealt into blocks, and each pair of
 blocks is a task of its own.
 """
 
@@ -29,6 +32,9 @@ from reelsim.llm.words import Words, combine, hash_words, mix, slices
 NGRAM = 3
 # Similarity in percent.
 SIMILAR = 90
+# N-grams of a part, at least, and parts that should agree at the threshold.
+PART_GRAMS = 9
+AGREEING = 8
 # Sets of a family that one block holds.
 BLOCK_SETS = 4096
 # Part hashes that a task compares among themselves before it sends them on.
@@ -59,34 +65,54 @@ def ngram_sets(words: Words, n: int = NGRAM) -> tuple[np.ndarray, np.ndarray]:
     return row[new], gram[new]
 
 
-def _part_counts(size_class: np.ndarray, ratio: float, share: float) -> np.ndarray:
-    """Parts for sets up to the largest size of a class: one more than the
-    n-grams in which two similar sets of such sizes can differ."""
-    largest = np.floor(ratio ** (size_class + 1.0) + 1e-6)
-    return np.floor(2 * largest * share + 1e-6).astype(np.int64) + 1
+def _deals_once(similar: int) -> bool:
+    return 2 * PART_GRAMS * (100 - similar) <= 100 + similar
+
+
+def _deals(largest: np.ndarray, similar: int) -> tuple[np.ndarray, np.ndarray]:
+    """Into how many parts, and how many times, to deal sets of a size class.
+
+    Similar sets of up to ``largest`` n-grams differ in a known number of them
+    at most, and one part more makes sure that a part agrees.  If those parts
+    would be so small that unrelated texts agree in one, the parts are larger
+    and the sets are dealt often enough that ``AGREEING`` parts are expected to
+    agree in a pair right at the threshold."""
+    differing = np.floor(2 * largest * (100 - similar) / (100 + similar) + 1e-6)
+    if _deals_once(similar):
+        return differing.astype(np.int64) + 1, np.ones(len(largest), np.int64)
+    parts = np.ceil(largest / PART_GRAMS)
+    agreeing = parts * np.exp(-differing / parts)
+    return parts.astype(np.int64), np.ceil(AGREEING / agreeing).astype(np.int64)
 
 
 def part_hashes(row: np.ndarray, gram: np.ndarray, sizes: np.ndarray, similar: int = SIMILAR):
     """(row, hash) of all parts of all sets.
 
-    The number of parts depends on the size, and similar sets may differ in
-    size, but by less than one size class.  Each set is dealt once for its own
-    class and once for the next."""
+    Parts depend on the size, and similar sets may differ in size, but by less
+    than one size class.  Each set is dealt for its own class and the next."""
     ratio = 1 / (similar / 100 - 0.01)
-    share = (100 - similar) / (100 + similar)
     own = np.floor(np.log(np.maximum(sizes, 1)) / np.log(ratio)).astype(np.int64)
     rows, hashes = [], []
     for step in (0, 1):
-        parts = np.where(sizes > 0, _part_counts(own + step, ratio, share), 0)
-        first = np.concatenate([[0], np.cumsum(parts)])
-        slot = first[row] + (gram % parts[row].astype(np.uint64)).astype(np.int64)
-        sums = np.zeros(first[-1], np.uint64)
-        np.add.at(sums, slot, mix(gram))
-        of = np.repeat(np.arange(len(sizes)), parts)
-        part = np.arange(first[-1]) - first[of]
-        tag = mix(((own + step)[of] * (1 << 32) + part).astype(np.uint64))
-        rows.append(of)
-        hashes.append(mix(sums + tag))
+        parts, times = _deals(np.floor(ratio ** (own + step + 1.0) + 1e-6), similar)
+        times[sizes == 0] = 0
+        for deal in range(times.max(initial=0)):
+            dealt = np.where(times > deal, parts, 0)
+            first = np.concatenate([[0], np.cumsum(dealt)])
+            taking = dealt[row] > 0
+            of, mixed = row[taking], mix(gram[taking] + np.uint64(deal))
+            slot = first[of] + (mixed % dealt[of].astype(np.uint64)).astype(np.int64)
+            sums = np.zeros(first[-1], np.uint64)
+            np.add.at(sums, slot, mix(mixed))
+            of = np.repeat(np.arange(len(sizes)), dealt)
+            place = np.arange(first[-1]) - first[of]
+            tag = mix((((own + step)[of] << 40) + (deal << 32) + place).astype(np.uint64))
+            # An empty part says little, and only exact dealing may depend on it.
+            told = (sums != 0) | _deals_once(similar)
+            rows.append(of[told])
+            hashes.append(mix(sums + tag)[told])
+    if not rows:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(rows), np.concatenate(hashes)
 
 
