@@ -116,6 +116,13 @@ def part_hashes(row: np.ndarray, gram: np.ndarray, sizes: np.ndarray, similar: i
     return np.concatenate(rows), np.concatenate(hashes)
 
 
+def _set_keys(row: np.ndarray, gram: np.ndarray, n_rows: int) -> np.ndarray:
+    """A number that rows with equal sets share."""
+    keys = np.zeros(n_rows, np.uint64)
+    np.add.at(keys, row, mix(gram))
+    return keys.view(np.int64)
+
+
 def document_sets(docs: DataFrame, n: int = NGRAM) -> DataFrame:
     """One row per document: the size of its n-gram set and a key that equal
     sets share."""
@@ -124,12 +131,10 @@ def document_sets(docs: DataFrame, n: int = NGRAM) -> DataFrame:
         for batch in batches:
             for rows in slices(batch, 1):
                 row, gram = ngram_sets(hash_words(rows[1]), n)
-                keys = [np.zeros(rows.num_rows, np.uint64) for _ in range(2)]
-                np.add.at(keys[0], row, mix(gram))
-                np.add.at(keys[1], row, mix(gram ^ np.uint64(0x5555555555555555)))
+                keys = [_set_keys(row, gram ^ np.uint64(salt), rows.num_rows) for salt in (0, 0x5555)]
                 yield pa.RecordBatch.from_arrays([
                     rows[0], pa.array(np.bincount(row, minlength=rows.num_rows), pa.int64()),
-                    *(pa.array(k.view(np.int64)) for k in keys),
+                    *(pa.array(k) for k in keys),
                 ], names=["doc_id", "n_shingles", "key_a", "key_b"])
 
     return texts(docs).mapInArrow(build, SETS)
@@ -148,7 +153,7 @@ def _chains(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def sharing_a_part(docs: DataFrame, n: int = NGRAM, similar: int = SIMILAR) -> DataFrame:
-    """Pairs (a, b) that connect all sets that share a part's hash.
+    """Pairs (a, b) of set keys that connect all sets that share a part's hash.
 
     Each task first connects its own sets and sends on one of them for each
     hash, so that a part that a third of all sets share doesn't pile up.  A
@@ -164,14 +169,14 @@ def sharing_a_part(docs: DataFrame, n: int = NGRAM, similar: int = SIMILAR) -> D
             return pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([part[order][new], link, link])),
                 pa.array(np.concatenate([of[order][new], pairs[:, 0], pairs[:, 1]])),
-            ], names=["part", "doc_id"])
+            ], names=["part", "set_key"])
 
         for batch in batches:
             for rows in slices(batch, 1):
                 row, gram = ngram_sets(hash_words(rows[1]), n)
                 of, found = part_hashes(row, gram, np.bincount(row, minlength=rows.num_rows), similar)
                 hashes.append(found.view(np.int64))
-                ids.append(rows[0].to_numpy()[of])
+                ids.append(_set_keys(row, gram, rows.num_rows)[of])
                 held += len(of)
                 if held >= LOCAL_PARTS:
                     yield flush()
@@ -185,7 +190,7 @@ def sharing_a_part(docs: DataFrame, n: int = NGRAM, similar: int = SIMILAR) -> D
             pairs = _chains(*(np.concatenate(column) for column in zip(*rows)))[2]
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    sent = texts(docs).mapInArrow(local, "part bigint, doc_id bigint")
+    sent = texts(docs).mapInArrow(local, "part bigint, set_key bigint")
     return sent.repartition("part").mapInArrow(connect, PAIRS)
 
 
@@ -254,13 +259,14 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, similar: int = SIMILAR) -
         filled.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("class_id")), "ngram-classes"
     )
     families = components(sharing_a_part(docs, n, similar)).join(
-        classes.select(F.col("class_id").alias("node")).distinct(), "node")
+        classes.select(F.col("key_a").alias("node"), "class_id"), "node"
+    ).select("component", "class_id").distinct()
     families = stored(families, "families")
     sized = families.join(
         families.groupBy("component").agg(F.count("*").alias("members")).where("members > 1"), "component")
     # One way to join at every size; the families of a large corpus can't be broadcast.
     grouped = texts(docs).hint("merge").join(
-        sized.select(F.col("node").alias("doc_id"), F.col("component").alias("family"),
+        sized.select(F.col("class_id").alias("doc_id"), F.col("component").alias("family"),
                      F.ceil(F.col("members") / BLOCK_SETS).alias("blocks")), "doc_id")
 
     def collect_grams(batches):
