@@ -28,7 +28,7 @@ from reelsim.llm.words import BASE, _powers, mix, slices, text_buffer
 LENGTH = 50
 GRAM = 16
 # Bytes of surroundings that one suffix array holds.
-ARRAY_BYTES = 1 << 22
+ARRAY_BYTES = 1 << 21
 SLICE = 1 << 18
 
 BYTE_VALUES = mix(np.arange(256, dtype=np.uint64) + np.uint64(1))
@@ -75,18 +75,24 @@ def blocks(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram: in
 
 
 def _ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """For every place the rank of the ``length`` bytes from there, by
-    doubling: two ranks side by side give the rank of a string twice as long."""
-    padded = np.concatenate([data, np.zeros(length, np.uint8)]).astype(np.uint64)
-    ranks, reach = padded, 1
+    """For every place the rank of the ``length`` bytes from there.
+
+    Ranks of neighbouring strings side by side give the rank of a longer one:
+    of three if they fit into 64 bits, else of two."""
+    ranks, reach = np.concatenate([data, np.zeros(length, np.uint8)]).astype(np.uint64), 1
     while reach < 8 and 2 * reach <= length:
         ranks = ranks[:-reach] << np.uint64(8 * reach) | ranks[reach:]
         reach *= 2
     ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
     while reach < length:
-        step = min(reach, length - reach)
-        ranks = np.unique(ranks[:-step] << np.uint64(32) | ranks[step:], return_inverse=True)[1].astype(np.uint64)
-        reach += step
+        bits = int(ranks.max()).bit_length()
+        several = 3 if 3 * bits <= 64 else 2
+        ahead = min(several * reach, length) - reach
+        n, joined = len(ranks) - ahead, ranks[:len(ranks) - ahead]
+        for step in sorted({min(reach, ahead), ahead}):
+            joined = joined << np.uint64(bits) | ranks[step:step + n]
+        ranks = np.unique(joined, return_inverse=True)[1].astype(np.uint64)
+        reach += ahead
     return ranks[:len(data)].astype(np.int64)
 
 
