@@ -14,6 +14,8 @@ TOP_K = 3
 LIMIT = 3
 # Users shown per micro-batch by the preview sink.
 PREVIEW_ROWS = 20
+# Micro-batches after which the stream's user state is rolled into a new base.
+COMPACT_EVERY = 500
 # Micro-batch interval of the recommendation stream.
 TRIGGER_INTERVAL = "5 seconds"
 # Topic that carries rating messages.

@@ -199,6 +199,18 @@ def rating_file_ingest(
     return _store_rows(store, HISTORY_TABLE, merged).select(*RATING_COLUMNS)
 
 
+def streamed_rating_ingest(
+    spark: SparkSession, tables_dir: str, archive: str, store_root: str | None = None
+) -> DataFrame:
+    """Merge the ratings that a stream has archived into the history, by the
+    same rule as uploads, and store and return the merged history."""
+    store = store_for(spark, tables_dir, store_root)
+    history = tables.movie_ratings(spark, tables_dir).select(*RATING_COLUMNS)
+    streamed = spark.read.schema(history.schema).parquet(archive)
+    rows = history.unionByName(store.read(HISTORY_TABLE, history.schema)).unionByName(streamed)
+    return _store_rows(store, HISTORY_TABLE, stats.ratings_latest_per_pair(rows)).select(*RATING_COLUMNS)
+
+
 def current_catalog(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
     """The catalog as earlier ingests stored it, with any movies that the
     catalog table has gained since."""

@@ -20,9 +20,11 @@ from reelsim.operators import minhash, reshape
 from reelsim.operators import stats
 from reelsim.plans.lineage import cut_lineage, written
 from reelsim.plans.store_location import store_for
-from reelsim.sources import tables
+from reelsim.sources import tables, uploads
 from reelsim.sources.model_tables import NEIGHBOR_COLUMNS, save_model
 
+NEIGHBORS_TABLE = "neighbors"
+
 
 # ---------------------------------------------------------------- DataFrame level
 
@@ -101,6 +103,21 @@ def offline_model_training(
     return save_model(store_for(spark, tables_dir, store_root), neighbors, item_stats, top_k)
 
 
+def train_from_csv_files(
+    spark: SparkSession,
+    path: str,
+    min_raters: int = MIN_RATERS,
+    min_common: int = MIN_COMMON,
+    top_k: int = TOP_K,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Train the neighbour model from the rating CSV files below ``path``, store
+    it as the newest neighbour table and return it."""
+    neighbors = train_neighbors(uploads.ratings_from_files(spark, path), min_raters, min_common, top_k)
+    stored = store_for(spark, path, store_root).write(NEIGHBORS_TABLE, neighbors)
+    return spark.read.schema(neighbors.schema).parquet(stored)
+
+
 def item_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct raters of every rated movie, catalogued or not."""
     return stats.item_raters(stats.rated_pairs(tables.movie_ratings(spark, tables_dir)))

@@ -100,3 +100,6 @@ TABLES = {
     "rating_messages": RATING_MESSAGES,
     "user_lists": USER_LISTS,
 }
+
+SIMILAR_MOVIES = "array<struct<movie_id:bigint,title:string,jaccard:double>>"
+MODEL_DOCUMENTS = f"movie_id bigint, title string, rating_avg double, neighbors {SIMILAR_MOVIES}"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelsim import schemas
 from reelsim.config import RATING_TOPIC
-from reelsim.functions.text import as_long, strip_chars
+from reelsim.functions.text import as_decimal, as_long, strip_chars
 
 _SPACE = " \t\r\n"
 
@@ -37,6 +37,17 @@ def parse_rating_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def rating_rows(messages: DataFrame) -> DataFrame:
+    """``(user_id, movie_id, rating, ts)`` of every message that parses.  A third
+    or fourth field that is missing or not a number is null."""
+    user, movie = _event_ids(F.col("value"))
+    parts = F.split("value", ",", -1)
+    rating, ts = (strip_chars(F.get(parts, i), _SPACE) for i in (2, 3))
+    return messages.select(
+        user.alias("user_id"), movie.alias("movie_id"), as_decimal(rating).alias("rating"), as_long(ts).alias("ts")
+    ).where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+
+
 def message_quarantine(messages: DataFrame) -> DataFrame:
     """Messages that do not parse, with partition, offset, broker time and value
     unchanged.  With ``parse_rating_messages`` this splits every message."""

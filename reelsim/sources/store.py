@@ -80,10 +80,11 @@ class TableStore:
             df.write.mode("errorifexists").parquet(f"{path}/{part}")
         return self.commit(name, version, path)
 
-    def committed_paths(self, name: str) -> list[str]:
-        """Paths of every committed version, oldest first.  The log holds one
-        small row per commit, so this is metadata, not table data."""
-        rows = self.log(name).orderBy("version").select("path").collect()
+    def committed_paths(self, name: str, after: str = "") -> list[str]:
+        """Paths of every version committed after version ``after``, oldest
+        first.  The log holds one small row per commit, so this is metadata,
+        not table data."""
+        rows = self.log(name).where(F.col("version") > after).orderBy("version").select("path").collect()
         return [r["path"] for r in rows]
 
     def log(self, name: str) -> DataFrame:
@@ -103,7 +104,7 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | str) -> DataFrame:
         """The newest version of ``name`` with a declared schema; an empty
         typed frame when the table was never written."""
         path = self.latest_path(name)
