@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7))
 # A leak has at least so many equal words, or all of a shorter item ...
 LEAK_WORDS = 12
 # ... which are at least this share of the aligned stretch.
-SIMILARITY = 0.8
+SIMILARITY = Fraction(4, 5)
 # Benchmark words that are searched for in one pass over the documents.
 PASS_WORDS = 1 << 22
 # Everything in ASCII but letters and digits separates words.
@@ -83,15 +85,22 @@ def _alignments(index: SeedIndex, words: Words) -> np.ndarray:
 
 
 def _best_stretch(equal: np.ndarray) -> tuple[int, float]:
-    """The stretch in which equal words most outweigh the allowed share of
-    others: its number of equal words and their share."""
-    gain = np.where(equal, 1 - SIMILARITY, -SIMILARITY)
-    sums = np.concatenate([[0.0], np.cumsum(gain)])
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    start = int(np.argmin(sums[:end + 1]))
-    n = int(equal[start:end].sum())
-    return n, n / max(1, end - start)
+    """Among all stretches of which equal words make up ``SIMILARITY``, the one
+    with most equal words: their number and share."""
+    part, whole = SIMILARITY.as_integer_ratio()
+    places = np.flatnonzero(equal)
+    if not len(places):
+        return 0, 0.0
+    # A stretch has the share if this balance is no lower behind it than before it.
+    balance = np.concatenate([[0], np.cumsum(np.where(equal, whole - part, -part))])
+    lowest = np.minimum.accumulate(balance[places])
+    ends = places + 1
+    # The earliest equal word from which the stretch up to each end has the share.
+    first = np.searchsorted(-lowest, -balance[ends])
+    n = np.arange(1, len(places) + 1) - first
+    share = n / (ends - places[first])
+    best = np.lexsort((share, n))[-1]
+    return int(n[best]), float(share[best])
 
 
 def search(index: SeedIndex, column: pa.Array) -> Iterator[tuple[int, int, int, float]]:
@@ -104,7 +113,7 @@ def search(index: SeedIndex, column: pa.Array) -> Iterator[tuple[int, int, int,
         high = min(last, words.first[row + 1] - shift)
         equal = index.words.hashes[low:high] == words.hashes[low + shift:high + shift]
         n, similarity = _best_stretch(equal)
-        needed = min(LEAK_WORDS, int(np.ceil(SIMILARITY * (last - first))))
+        needed = min(LEAK_WORDS, ceil(SIMILARITY * int(last - first)))
         if n >= needed and (n, similarity) > best.get((row, item), (0, 0.0)):
             best[row, item] = n, similarity
     for (row, item), (n, similarity) in sorted(best.items()):

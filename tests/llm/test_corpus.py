@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -169,6 +170,23 @@ def test_leaks_with_changed_words(spark, docs, texts, no_docs):
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
 
 
+def test_short_leaks_with_several_changed_words():
+    rng = random.Random(4)
+    for n_words, changes in [(16, 2), (20, 3), (25, 3)] * 40:
+        words = [f"w{k}" for k in range(n_words)]
+        for at in rng.sample(range(n_words), changes):
+            words[at] = "other"
+        equal = [w != "other" for w in words]
+        spans = [(sum(equal[a:b]), sum(equal[a:b]) / (b - a)) for a in range(n_words) for b in range(a + 1, n_words + 1)]
+        best = max(s for s in spans if s[1] >= 0.8)
+        assert decontamination._best_stretch(np.array(equal)) == best
+    item = [f"w{k}" for k in range(16)]
+    index = decontamination.build_index([7], [" ".join(item)])
+    item[3] = item[13] = "other"
+    found = list(decontamination.search(index, pa.array(["before " + " ".join(item) + " after"])))
+    assert found == [(0, 0, 14, 14 / 16)]
+
+
 def test_mix_reaches_its_targets(docs, no_docs, texts):
     rows = mixing.curriculum(docs).collect()
     assert len(rows) == len(texts)
