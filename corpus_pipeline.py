@@ -43,8 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token files of the mix, and what they hold for each document."""
-    files = token_files.write_token_files(docs, fresh_folder(spark, "token-files"), default_tokenizer())
+    """Token files of the mix, and what they hold for each document.
+
+    The files keep the order in which the mix was written."""
+    placed = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    folder = fresh_folder(spark, "token-files")
+    files = token_files.write_token_files(placed, folder, default_tokenizer(), order=("file", "row"))
     return token_files.read_token_files(files)
 
 

@@ -28,9 +28,11 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of a documents table, null text as empty."""
+def texts(docs: DataFrame, *others: str) -> DataFrame:
+    """``doc_id`` and ``text`` of a documents table, null text as empty, and
+    the columns ``others``."""
     return docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.coalesce(F.col("text"), F.lit("")).alias("text"),
+        *(name for name in others if name not in ("doc_id", "text")),
     )

@@ -116,13 +116,15 @@ class TokenFileReader:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID,
+    order: tuple[str, ...] = ("doc_id",),
 ) -> DataFrame:
-    """Encode every text and write the ids in ascending ``doc_id`` order.
+    """Encode every text and write the ids in ascending order of the columns
+    ``order``.
 
     Returns one row per file.  Null texts count as empty and consist of the
-    end id alone; rows that share an id are all written, ordered by text; null
-    ids come first.  An attempt that is repeated writes a file of its own, and
+    end id alone; rows that share a place are all written, ordered by text; nulls
+    come first.  An attempt that is repeated writes a file of its own, and
     only files of finished attempts are listed.  No rows give no files."""
     tokenizer = read_tokenizer(tokenizer_path)
     end = np.array([end_id], ID_DTYPE).tobytes()
@@ -141,8 +143,8 @@ def write_token_files(
             row = {"part": part, "path": path, "n_docs": len(out.doc_ids), "n_tokens": out.n_tokens}
             yield pa.RecordBatch.from_pylist([row], FILES_ARROW)
 
-    ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return stored(ordered.mapInArrow(write, FILES), "token-file-list")
+    ordered = texts(docs, *order).repartitionByRange(*order).sortWithinPartitions(*order, "text")
+    return stored(ordered.select("doc_id", "text").mapInArrow(write, FILES), "token-file-list")
 
 
 def read_token_files(files: DataFrame) -> DataFrame:

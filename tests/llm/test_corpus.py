@@ -16,6 +16,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelsim.llm import (
     chat, components, decontamination, fingerprints, language_id, mixing, ngram_join, quality, repeats,
     token_counts, token_files, tokens,
@@ -137,6 +138,16 @@ def test_token_files_round_trip(docs, no_docs, texts, scratch):
     assert token_files.read_token_files(token_files.write_token_files(no_docs, f"file://{scratch}/e", path)).count() == 0
 
 
+def test_pipeline_writes_tokens_in_training_order(spark, docs, scratch):
+    tokenizer_path()
+    mix = corpus_pipeline.mix_sources(spark, docs, "")
+    mix.write.parquet(f"{scratch}/mix")
+    written = corpus_pipeline.write_tokens(spark, spark.read.parquet(f"{scratch}/mix"), "")
+    got = [r["doc_id"] for r in written.orderBy("start").collect()]
+    places = [(p, r["doc_id"]) for r in mixing.curriculum(docs).collect() for p in r["positions"]]
+    assert got == [k for _, k in sorted(places)] != sorted(got)
+
+
 def test_pieces_encode_like_whole_texts():
     path = tokenizer_path()
     odd = ["a  b", " a", "a ", "a \n b", "\n a\n\n b  ", "", "  ", "It's  ok", "a\x1c \x1cb", "\t 'll go", "é 語 x,y."]
