@@ -13,7 +13,7 @@
 
 At a similarity of 0.9 and more no similar pair is lost.  Below that, parts that
 small would join unrelated texts; larger parts, dealt several times, then miss a
-pair right at the threshold once in about 3,000 times and others less.  A large
+pair right at the threshold once in 3,000 times at most and others less.  A large
 family is dealt into blocks, and each pair of
 blocks is a task of its own.
 """
@@ -32,9 +32,9 @@ from reelsim.llm.words import Words, combine, hash_words, mix, slices
 NGRAM = 3
 # Similarity in percent.
 SIMILAR = 90
-# N-grams of a part, at least, and parts that should agree at the threshold.
+# N-grams of a part, about, and how often a pair at the threshold may be missed.
 PART_GRAMS = 9
-AGREEING = 8
+MISSED = 1 / 3000
 # Sets of a family that one block holds.
 BLOCK_SETS = 4096
 # Part hashes that a task compares among themselves before it sends them on.
@@ -75,14 +75,22 @@ def _deals(largest: np.ndarray, similar: int) -> tuple[np.ndarray, np.ndarray]:
     Similar sets of up to ``largest`` n-grams differ in a known number of them
     at most, and one part more makes sure that a part agrees.  If those parts
     would be so small that unrelated texts agree in one, the parts are larger
-    and the sets are dealt often enough that ``AGREEING`` parts are expected to
-    agree in a pair right at the threshold."""
+    and the sets are dealt until a pair right at the threshold is missed with a
+    probability of ``MISSED`` at most.  Sets that fit in one such part are
+    still dealt into one part more than they differ in."""
     differing = np.floor(2 * largest * (100 - similar) / (100 + similar) + 1e-6)
     if _deals_once(similar):
         return differing.astype(np.int64) + 1, np.ones(len(largest), np.int64)
-    parts = np.ceil(largest / PART_GRAMS)
-    agreeing = parts * np.exp(-differing / parts)
-    return parts.astype(np.int64), np.ceil(AGREEING / agreeing).astype(np.int64)
+    parts = np.where(largest > PART_GRAMS, np.ceil(largest / PART_GRAMS), differing + 1)
+    # The smallest set of the class shares at least so many with a similar one.
+    common = np.ceil(largest * (similar / 100) * (similar / 100 - 0.01))
+    # A part agrees if it has some of the common n-grams and none of the others.
+    # Parts fail together less often than if each failed by itself.
+    others = 1 - 1 / parts
+    agrees = others ** differing * (1 - others ** common)
+    with np.errstate(divide="ignore"):
+        times = np.ceil(np.log(MISSED) / (parts * np.log1p(-agrees)))
+    return parts.astype(np.int64), np.maximum(times, 1).astype(np.int64)
 
 
 def part_hashes(row: np.ndarray, gram: np.ndarray, sizes: np.ndarray, similar: int = SIMILAR):

@@ -93,6 +93,30 @@ def test_similar_documents_equal_brute_force(docs, no_docs, texts, n, percent):
     assert ngram_join.similar_documents(no_docs, n, percent).count() == 0
 
 
+def test_short_near_copies_are_linked(spark):
+    texts = {}
+    for k in range(60):
+        words = [f"w{k}x{at}" for at in range(8 + k % 13)]
+        texts[3 * k] = " ".join(words)
+        texts[3 * k + 1] = " ".join(words[:-1])
+        texts[3 * k + 2] = " ".join(["other", *words[1:]])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = {r[0]: (r[1], r[2]) for r in ngram_join.similar_documents(docs, 5, 80).collect()}
+    assert got == linked(texts, 5, 80)
+
+
+@pytest.mark.parametrize("common, only_a, only_b", [(4, 1, 0), (6, 1, 0), (8, 1, 1), (8, 2, 0), (12, 2, 1), (24, 3, 3)])
+def test_few_pairs_at_the_threshold_are_missed(common, only_a, only_b):
+    n, rng = 3000, np.random.default_rng(5)
+    grams = rng.integers(0, 1 << 63, (n, common + only_a + only_b), dtype=np.uint64)
+    found = []
+    for of in (grams[:, :common + only_a], np.delete(grams, np.s_[common:common + only_a], axis=1)):
+        row, gram = np.repeat(np.arange(n), of.shape[1]), of.ravel()
+        rows, hashes = ngram_join.part_hashes(row, gram, np.full(n, of.shape[1]), 80)
+        found.append(set(zip(rows.tolist(), hashes.tolist())))
+    assert n - len({row for row, _ in found[0] & found[1]}) <= 5
+
+
 def test_components(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, 90), (90, 95), (7, 7), (1, 2)]
     got = components.components(spark.createDataFrame(links, "x bigint, y bigint")).collect()
