@@ -2,7 +2,8 @@
 
 Common words are spread evenly over prose and absent from menus and tables.
 Each one is an anchor, and the content words that follow it form a chain, a
-signature of the text at that place.  The set of a text's signatures is its
+signature of the text at that place.  Where common words are missing, as in
+menus and in other languages, a chain starts at every word instead.  The set of a text's signatures is its
 fingerprint; the Jaccard similarity of two sets says how alike two texts are.
 Sets whose lengths are too far apart can't be alike and aren't compared.
 
@@ -24,6 +25,8 @@ COMMON_WORDS = (
     "el los las del y por con para su se al lo es como"
 ).split()
 CHAIN = 2
+# A stretch of at least so many characters without a common word is bare.
+BARE = 60
 # Set lengths whose ratio is below this count as unlike.
 LEAST_LIKENESS = 0.05
 
@@ -41,24 +44,33 @@ def _one_of(words: list[str]) -> str:
 # Most words are too long to be common, which the look-ahead finds at once.
 _COMMON = f" (?=[^ ]{{1,{max(map(len, COMMON_WORDS))}}} )(?:{_one_of(COMMON_WORDS)})(?= )"
 _CHAIN = f"{_ANCHOR}(?=((?:[ {_ANCHOR}]*[^ {_ANCHOR}]+){{1,{CHAIN}}}))"
+# A long stretch behind an anchor, or a whole text without common words.
+_BARE = f"{_ANCHOR} ([^{_ANCHOR}]{{{BARE},}}+|(?<=^{_ANCHOR} )[^{_ANCHOR}]++$)"
+_BARE_CHAIN = f"(?<= )(?=([^ {_ANCHOR}]+(?: [^ {_ANCHOR}]+){{{CHAIN - 1}}}) )"
 
 
 def with_signatures(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add the sorted set of a text's signatures, as 32-bit hashes.
 
-    The start of a text is an anchor too.  Case and punctuation don't count.
+    The start of a text is an anchor too, and so is every word of a stretch
+    that has no common word for long, or of a text that has none.  Case and punctuation don't count.
     A text without content words has one signature, of all its characters;
     only the empty text has none."""
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
     marked = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), _COMMON, f" {_ANCHOR}")
-    chains = F.regexp_extract_all(F.concat(F.lit(_ANCHOR), marked), F.lit(_CHAIN), F.lit(1))
+    docs = docs.withColumn("marked", F.concat(F.lit(_ANCHOR), marked))
+    bare = F.array_join(F.regexp_extract_all("marked", F.lit(_BARE), F.lit(1)), f"{_ANCHOR} ")
+    chains = F.concat(
+        F.regexp_extract_all("marked", F.lit(_CHAIN), F.lit(1)),
+        F.regexp_extract_all(F.concat(F.lit(" "), bare), F.lit(_BARE_CHAIN), F.lit(1)),
+    )
     found = F.transform("chains", lambda c: F.hash(F.translate(c, f"{_ANCHOR} ", "")))
     return docs.withColumn("chains", chains).withColumn(
         name,
         F.when(F.size("chains") > 0, F.sort_array(F.array_distinct(found)))
         .when(F.length(text) > 0, F.array(F.hash(text)))
         .otherwise(F.array().cast("array<int>")),
-    ).drop("chains")
+    ).drop("marked", "chains")
 
 
 def likeness(a: Column, b: Column) -> Column:

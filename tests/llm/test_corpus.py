@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -260,6 +261,22 @@ def test_fingerprints(docs, no_docs, texts):
     assert fingerprints.edit_fingerprints(no_docs).count() == 0
 
 
+def test_fingerprints_without_common_words(spark):
+    menu = "soup rice beans tea milk bread"
+    table = " ".join(random.Random(8).sample(WORDS, 60))
+    pairs = [
+        (menu, "soup rice fish cake wine salt", 0.0, 0.2),
+        (menu, menu.replace("tea", "wine"), 0.2, 0.7),
+        (table, table.replace(table.split()[30], "changed"), 0.9, 0.99),
+        (f"the {table}", f"the {' '.join(table.split()[:2])} {prose(3, 60)}", 0.0, 0.1),
+        (menu, "Soup, rice; beans | tea | milk | bread.", 1.0, 1.0),
+    ]
+    both = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "k int, a string, b string, low double, high double")
+    signed = fingerprints.with_signatures(fingerprints.with_signatures(both, "a", "of_a"), "b", "of_b")
+    for row in signed.withColumn("like", fingerprints.likeness(F.col("of_a"), F.col("of_b"))).collect():
+        assert row["low"] <= row["like"] <= row["high"], row["k"]
+
+
 def test_languages_held_out():
     def words(letters: str, seed: int, n: int) -> str:
         rng = random.Random(seed)
