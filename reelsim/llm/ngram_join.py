@@ -124,7 +124,7 @@ def part_hashes(row: np.ndarray, gram: np.ndarray, sizes: np.ndarray, similar: i
     return np.concatenate(rows), np.concatenate(hashes)
 
 
-def _set_keys(row: np.ndarray, gram: np.ndarray, n_rows: int) -> np.ndarray:
+def set_keys(row: np.ndarray, gram: np.ndarray, n_rows: int) -> np.ndarray:
     """A number that rows with equal sets share."""
     keys = np.zeros(n_rows, np.uint64)
     np.add.at(keys, row, mix(gram))
@@ -139,7 +139,7 @@ def document_sets(docs: DataFrame, n: int = NGRAM) -> DataFrame:
         for batch in batches:
             for rows in slices(batch, 1):
                 row, gram = ngram_sets(hash_words(rows[1]), n)
-                keys = [_set_keys(row, gram ^ np.uint64(salt), rows.num_rows) for salt in (0, 0x5555)]
+                keys = [set_keys(row, gram ^ np.uint64(salt), rows.num_rows) for salt in (0, 0x5555)]
                 yield pa.RecordBatch.from_arrays([
                     rows[0], pa.array(np.bincount(row, minlength=rows.num_rows), pa.int64()),
                     *(pa.array(k) for k in keys),
@@ -184,7 +184,7 @@ def sharing_a_part(docs: DataFrame, n: int = NGRAM, similar: int = SIMILAR) -> D
                 row, gram = ngram_sets(hash_words(rows[1]), n)
                 of, found = part_hashes(row, gram, np.bincount(row, minlength=rows.num_rows), similar)
                 hashes.append(found.view(np.int64))
-                ids.append(_set_keys(row, gram, rows.num_rows)[of])
+                ids.append(set_keys(row, gram, rows.num_rows)[of])
                 held += len(of)
                 if held >= LOCAL_PARTS:
                     yield flush()
@@ -255,27 +255,14 @@ def _common_prefix(a: np.ndarray, b: np.ndarray) -> int:
     return int(differ[0]) if len(differ) else n
 
 
-def similar_documents(docs: DataFrame, n: int = NGRAM, similar: int = SIMILAR) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id.
+def links_within(docs: DataFrame, members: DataFrame, n: int, similar: int) -> DataFrame:
+    """Links (a, b) that connect the similar sets of each family, compared in full.
 
-    ``component_id`` is the smallest id that links of similar documents reach.
-    Null texts and texts without words have no n-grams and no links.  Rows
-    that share an id count as one node with several sets."""
-    sets = stored(document_sets(docs, n), "ngram-sets")
-    filled = sets.where("n_shingles > 0")
-    classes = stored(
-        filled.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("class_id")), "ngram-classes"
-    )
-    families = components(sharing_a_part(docs, n, similar)).join(
-        classes.select(F.col("key_a").alias("node"), "class_id"), "node"
-    ).select("component", "class_id").distinct()
-    families = stored(families, "families")
-    sized = families.join(
-        families.groupBy("component").agg(F.count("*").alias("members")).where("members > 1"), "component")
+    ``members`` names the documents to compare: class_id, family, and into how
+    many ``blocks`` the family is dealt.  Every two blocks are a task."""
     # One way to join at every size; the families of a large corpus can't be broadcast.
     grouped = texts(docs).hint("merge").join(
-        sized.select(F.col("class_id").alias("doc_id"), F.col("component").alias("family"),
-                     F.ceil(F.col("members") / BLOCK_SETS).alias("blocks")), "doc_id")
+        members.withColumnRenamed("class_id", "doc_id"), "doc_id")
 
     def collect_grams(batches):
         for batch in batches:
@@ -287,12 +274,12 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, similar: int = SIMILAR) -
                     pa.array([g.tobytes() for g in np.split(gram, cut)], pa.binary()),
                 ], names=["doc_id", "family", "blocks", "grams"])
 
-    members = grouped.select("doc_id", "text", "family", "blocks").mapInArrow(
+    filled = grouped.select("doc_id", "text", "family", "blocks").mapInArrow(
         collect_grams, "doc_id bigint, family bigint, blocks bigint, grams binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(
         F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda b: b != own))
-    dealt = members.withColumn("other", F.explode(others)).select(
+    dealt = filled.withColumn("other", F.explode(others)).select(
         "doc_id", "family", "grams", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"))
 
     def link(group: pa.Table) -> pa.Table:
@@ -301,7 +288,28 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, similar: int = SIMILAR) -
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    links = dealt.groupBy("family", "low", "high").applyInArrow(link, PAIRS)
+    return dealt.groupBy("family", "low", "high").applyInArrow(link, PAIRS)
+
+
+def similar_documents(docs: DataFrame, n: int = NGRAM, similar: int = SIMILAR) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id.
+
+    ``component_id`` is the smallest id that links of similar documents reach.
+    Null texts and texts without words have no n-grams and no links.  Rows
+    that share an id count as one node with several sets."""
+    sets = stored(document_sets(docs, n), "ngram-sets")
+    filled = sets.where("n_shingles > 0")
+    classes = stored(
+        filled.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("class_id")), "ngram-classes"
+    )
+    families = components(sharing_a_part(docs, n, similar)).join(
+        classes.select(F.col("key_a").alias("node"), "class_id"), "node"
+    ).select("component", "class_id").distinct()
+    families = stored(families, "families")
+    sized = families.join(
+        families.groupBy("component").agg(F.count("*").alias("members")).where("members > 1"), "component")
+    members = sized.select("class_id", F.col("component").alias("family"), F.ceil(F.col("members") / BLOCK_SETS).alias("blocks"))
+    links = links_within(docs, members, n, similar)
     linked = stored(components(links), "components")
     classed = sets.select("doc_id", "n_shingles", "key_a", "key_b").join(classes, ["key_a", "key_b"], "left")
     classed = classed.withColumn("class_id", F.when(F.col("n_shingles") > 0, F.col("class_id")))
