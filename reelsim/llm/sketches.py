@@ -106,23 +106,23 @@ def _similarities(registers: np.ndarray, sizes: np.ndarray, one: np.ndarray, oth
     return np.concatenate(found)
 
 
-def lead(registers: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """Connect the sets of a bucket: pairs (leader, set), and all leaders.
+def lead(registers: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Connect the sets of a bucket.  Returns the first set that each one is
+    connected with, directly or through others, and all leaders.
 
     Each set that no leader is similar to becomes one.  A set is connected with
     every leader that stands for something similar to it, so similar sets are
     always connected, without comparing all pairs."""
     free, every = np.arange(len(sizes)), np.arange(len(sizes))
-    ones, others, leaders = [], [], []
+    group, leaders = every.copy(), []
     while len(free):
         first = free[0]
         found = _similarities(registers, sizes, np.full(len(sizes), first), every)
-        near = np.flatnonzero(found >= CONNECTED)
-        ones.append(np.full(len(near), first))
-        others.append(near)
+        joined = np.unique(group[found >= CONNECTED])
+        group[np.isin(group, joined)] = min(joined[0], group[first])
         leaders.append(int(first))
         free = free[1:][found[free[1:]] < LED]
-    return np.concatenate(ones), np.concatenate(others), leaders
+    return group, leaders
 
 
 def sketched_documents(docs: DataFrame, n: int = NGRAM) -> DataFrame:
@@ -182,15 +182,14 @@ def _connect(batches):
         # Most buckets have one leader, which all of them meet at once.
         found = _similarities(registers, sizes, leader, np.arange(len(ids)))
         simple = np.minimum.reduceat(found, first) >= LED
-        ones, others, leaders = [leader[simple[np.cumsum(new) - 1]]], [np.flatnonzero(simple[np.cumsum(new) - 1])], [first[simple]]
-        ends = np.append(first[1:], len(ids))
+        ends, leaders = np.append(first[1:], len(ids)), [first[simple]]
         for k in np.flatnonzero(~simple):
-            a, b, of = lead(registers[first[k]:ends[k]], sizes[first[k]:ends[k]])
-            ones.append(a + first[k])
-            others.append(b + first[k])
+            group, of = lead(registers[first[k]:ends[k]], sizes[first[k]:ends[k]])
+            leader[first[k]:ends[k]] = group + first[k]
             leaders.append(np.array(of) + first[k])
-        a, b, of = (np.concatenate(x) for x in (ones, others, leaders))
-        yield _edges(ids[a[a != b]], ids[b[a != b]])
+        pairs = np.unique(np.stack([ids[leader], ids], axis=1), axis=0)
+        yield _edges(*pairs[pairs[:, 0] != pairs[:, 1]].T)
+        of = np.concatenate(leaders)
         of = of[parts[of] > 1]
         yield _edges(ids[of], ids[of], pa.array(bucket[of]))
 
