@@ -116,6 +116,19 @@ def test_resume_keeps_stored_lists_of_quiet_users(spark, scratch):
     assert state[6] == ([10], [1, 2])
 
 
+def test_resumed_stream_restarts_from_its_own_state(spark, scratch):
+    store = small_model(spark, os.path.join(scratch, "model"))
+    stored = spark.createDataFrame([(1, [30], [99]), (2, [10, None], None), (3, None, [7])], schemas.USER_LISTS)
+    run = os.path.join(scratch, "run")
+    service = run_service(spark, scratch, store, run, [BATCH_1, BATCH_2], stored, resume=True)
+    assert {k: v[0] for k, v in as_lists(service.current_state()).items()} == {1: [10, 20, 30], 2: [10, 40], 3: [20, 30]}
+    # The state holds one entry for each movie, with where it came from.
+    entries = spark.read.format("statestore").option("stateVarName", "movies").load(f"{run}/checkpoint")
+    rows = entries.selectExpr("key.user_id", "user_map_key.movie_id", "user_map_value.from_stream").collect()
+    assert {tuple(r) for r in rows} == {
+        (1, 10, True), (1, 20, True), (1, 30, False), (2, 10, False), (2, 40, True), (3, 20, True), (3, 30, True)}
+
+
 def test_all_users_mode_marks_unscored_users_null(spark, scratch):
     store = small_model(spark, os.path.join(scratch, "model"))
     service = run_service(spark, scratch, store, os.path.join(scratch, "run"), [BATCH_1], None)
