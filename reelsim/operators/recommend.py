@@ -114,6 +114,28 @@ def recommend(
     return best_unseen(enriched, history, limit)
 
 
+def explain(
+    history: DataFrame, neighbors: DataFrame, item_stats: DataFrame, movies: DataFrame, limit: int
+) -> DataFrame:
+    """The recommendations with their reasons: the watched movies that have the
+    recommended one as a neighbour.
+
+    ``because_id`` is the most similar of them (of equals the lowest id),
+    ``jaccard`` its similarity and ``n_reasons`` their number.  Reasons are joined
+    to the few recommended movies, not to all candidates."""
+    best = recommend(history, neighbors, item_stats, limit)
+    watched = history.select("user_id", F.col("movie_id").alias("because_id"))
+    links = neighbors.select(F.col("movie_id").alias("because_id"), F.col("neighbor_id").alias("movie_id"), "jaccard")
+    closest = F.min(F.struct((-F.col("jaccard")).alias("order"), "because_id"))
+    reasons = best.join(links, "movie_id").join(watched, ["user_id", "because_id"]).groupBy("user_id", "movie_id").agg(
+        closest.alias("closest"), F.count("*").alias("n_reasons"))
+    titles = movies.select(F.col("movie_id").alias("because_id"), F.col("title").alias("because_title"))
+    explained = best.join(reasons, ["user_id", "movie_id"]).withColumn("because_id", F.col("closest.because_id"))
+    return explained.join(titles, "because_id", "left").select(
+        "user_id", "rank", "movie_id", "title", "because_id", "because_title",
+        (-F.col("closest.order")).alias("jaccard"), "n_reasons")
+
+
 def recommend_lists(
     history: DataFrame, neighbors: DataFrame, item_stats: DataFrame, limit: int
 ) -> DataFrame:

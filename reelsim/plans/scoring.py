@@ -117,6 +117,15 @@ def recommend_from_rating_history(
     return R.recommend(history, neighbors, item_stats, limit)
 
 
+def explain_recommendations(
+    spark: SparkSession, tables_dir: str, limit: int = LIMIT, model: str | None = None
+) -> DataFrame:
+    """Every recommendation to a registered user with the most similar movie
+    that the user has watched, and how many watched movies led to it."""
+    neighbors, item_stats = _model(spark, tables_dir, model=model)
+    return R.explain(_stored_history(spark, tables_dir), neighbors, item_stats, tables.movies(spark, tables_dir), limit)
+
+
 def history_state(ratings: DataFrame) -> DataFrame:
     """User state from a rating history: every rated movie as watched."""
     return (
@@ -203,3 +212,10 @@ HISTORY_FROM_RATINGS_SQL = """SELECT user_id, list_sort(list(DISTINCT movie_id))
 FROM movie_ratings GROUP BY user_id"""
 SEED_USER_STATE_SQL = """SELECT DISTINCT user_id, []::BIGINT[] AS movie_list, []::BIGINT[] AS recommend_list
 FROM user_lists"""
+EXPLAIN_RECOMMENDATIONS_SQL = f"""{_STORED}
+SELECT b.user_id, b.rank, b.movie_id, b.title, w.because_id, m.title AS because_title, w.jaccard, w.n_reasons
+FROM best b JOIN (
+    SELECT h.user_id, t.neighbor_id AS movie_id, max(t.jaccard) AS jaccard, count(*) AS n_reasons,
+           first(h.movie_id ORDER BY t.jaccard DESC, h.movie_id) AS because_id
+    FROM hist h JOIN topk t USING (movie_id) GROUP BY ALL) w USING (user_id, movie_id)
+LEFT JOIN movies m ON m.movie_id = w.because_id"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelsim.config import MIN_COMMON, MIN_RATERS, PAIR_BLOCK, TOP_K
 from reelsim.operators import pairs as P
-from reelsim.operators import minhash, reshape
+from reelsim.operators import minhash, rater_samples, reshape
 from reelsim.operators import stats
 from reelsim.plans.lineage import cut_lineage, written
 from reelsim.plans.store_location import store_for
@@ -130,8 +130,8 @@ def popular_items(spark: SparkSession, tables_dir: str, min_raters: int = MIN_RA
 
 def attach_rater_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct (user, movie) pair with the movie's distinct-rater count."""
-    pairs = stats.rated_pairs(tables.movie_ratings(spark, tables_dir))
-    return stats.attach_rater_counts(pairs, stats.item_raters(pairs))
+    pairs = written(stats.rated_pairs(tables.movie_ratings(spark, tables_dir)))
+    return stats.attach_rater_counts(pairs, written(stats.item_raters(pairs)))
 
 
 def user_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,3 +354,17 @@ def minhash_item_neighbors(
     pairs = cut_lineage(stats.rated_pairs(tables.movie_ratings(spark, tables_dir)))
     raters = stats.item_raters(pairs)
     return minhash.minhash_neighbors(pairs, raters, min_raters, min_common, top_k)
+
+
+def partner_item_neighbors(
+    spark: SparkSession,
+    tables_dir: str,
+    min_raters: int = MIN_RATERS,
+    min_common: int = MIN_COMMON,
+    top_k: int = TOP_K,
+) -> DataFrame:
+    """Approximate neighbour lists from the partner service's ratings, whose
+    movies have too many raters to count every co-rated pair."""
+    pairs = written(stats.rated_pairs(tables.partner_ratings(spark, tables_dir)))
+    raters = written(stats.item_raters(pairs))
+    return rater_samples.sampled_neighbors(pairs, raters, min_raters, min_common, top_k)

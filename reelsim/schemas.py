@@ -95,6 +95,7 @@ def neighbors_wide(top_k: int) -> T.StructType:
 TABLES = {
     "movies": MOVIES,
     "movie_ratings": MOVIE_RATINGS,
+    "partner_ratings": MOVIE_RATINGS,
     "rating_uploads": UPLOAD_LINES,
     "catalog_uploads": UPLOAD_LINES,
     "rating_messages": RATING_MESSAGES,

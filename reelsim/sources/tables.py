@@ -43,3 +43,7 @@ def rating_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "user_lists")
+
+
+def partner_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "partner_ratings")
