@@ -6,13 +6,15 @@ labelled text, then the next one, and so on.  A text needs few such phrases in
 its own language and many in others, so the language with the fewest phrases,
 each weighed by the bits that point into its labelled text, wins.
 
-The walk advances all texts of a batch and all languages together, one
-character a step.  Texts are cut into pieces of ``PIECE`` characters that are
-parsed side by side; their phrases add up.
+Only letters count.  Texts are read as the half-bytes of their UTF-8 form, 16
+codes that spell every script.  The walk advances all texts of a batch and all languages together, one
+code a step.  Texts are cut into pieces of ``PIECE`` codes that are parsed side
+by side; their phrases add up.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,27 +27,24 @@ from reelsim.llm.tables import documents
 # Labelled text per language: at most so many documents and characters.
 SAMPLE_DOCUMENTS = 64
 SAMPLE_CHARS = 40_000
-PIECE = 1024
+PIECE = 2048
+CODES = 16
 UNKNOWN = "und"
-OTHER = 0
+_BETWEEN_WORDS = re.compile(r"[\W\d_]+")
 PREDICTIONS = "doc_id bigint, held_out boolean, lang_pred string, score double"
 
 
 @dataclass
 class LanguageModel:
-    """One automaton per language over a shared alphabet."""
+    """One automaton per language."""
 
     languages: list[str]
-    codes: np.ndarray  # character code of every code point below its length
-    steps: np.ndarray  # next state by state and character, -1 for none
+    steps: np.ndarray  # next state by state and code, -1 for none
     roots: np.ndarray  # start state of each language
-    bits: np.ndarray  # bits to name a place in each language's text
+    bits: np.ndarray  # bits of a phrase: a place in the language's text, and the code behind it
 
-    def encode(self, points: np.ndarray) -> np.ndarray:
-        return self.codes[np.minimum(points, len(self.codes) - 1)]
 
-
-def suffix_automaton(text: list[int], n_codes: int) -> np.ndarray:
+def suffix_automaton(text: list[int], n_codes: int = CODES) -> np.ndarray:
     """Transitions of the automaton that accepts every substring of ``text``."""
     steps = np.full((2 * len(text) + 2, n_codes), -1, np.int32)
     link, longest, last, size = [-1], [0], 0, 1
@@ -74,42 +73,36 @@ def suffix_automaton(text: list[int], n_codes: int) -> np.ndarray:
     return steps[:size]
 
 
-def _points(text: str) -> np.ndarray:
-    return np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
-
+def _codes(text: str) -> np.ndarray:
+    """The text's letters, with one space for everything between them."""
+    data = np.frombuffer(_BETWEEN_WORDS.sub(" ", text.lower()).encode("utf-8", "replace"), np.uint8)
+    return np.stack([data >> 4, data & 15], axis=1).ravel()
 
-def train(samples: dict[str, str], max_codes: int = 96) -> LanguageModel:
-    """Build the automata from one labelled text per language.
 
-    The alphabet is the ``max_codes`` most frequent characters of all samples;
-    every other character is ``OTHER``, which no language has."""
+def train(samples: dict[str, str]) -> LanguageModel:
+    """Build the automata from one labelled text per language."""
     languages = sorted(samples)
-    points = [_points(samples[name]) for name in languages]
-    seen, counts = np.unique(np.concatenate(points), return_counts=True)
-    kept = np.sort(seen[np.argsort(-counts, kind="stable")[:max_codes]])
-    codes = np.zeros(int(kept[-1]) + 2, np.uint8)
-    codes[kept] = np.arange(1, len(kept) + 1)
-    parts, roots, base = [], [], 0
-    for text in points:
-        own = codes[text]
-        steps = suffix_automaton(own[own != OTHER].tolist(), len(kept) + 1)
+    codes = [_codes(samples[name]) for name in languages]
+    parts, roots, base = [np.zeros((0, CODES), np.int32)], [], 0
+    for text in codes:
+        steps = suffix_automaton(text.tolist())
         parts.append(np.where(steps >= 0, steps + base, -1).astype(np.int32))
         roots.append(base)
         base += len(steps)
-    bits = np.log2([max(2, len(text)) for text in points])
-    return LanguageModel(languages, codes, np.concatenate(parts), np.array(roots), bits)
+    bits = np.log2([max(2, len(text)) for text in codes]) + np.log2(CODES)
+    return LanguageModel(languages, np.concatenate(parts), np.array(roots, np.int64), bits)
 
 
 def phrases(model: LanguageModel, texts: list[str]) -> np.ndarray:
     """Phrases of every text (row) in every language (column)."""
     pieces, owners = [], []
     for k, text in enumerate(texts):
-        codes = model.encode(_points(text))
+        codes = _codes(text)
         for at in range(0, len(codes), PIECE):
             pieces.append(codes[at:at + PIECE])
             owners.append(k)
     counts = np.zeros((len(texts), len(model.languages)), np.int64)
-    if not pieces:
+    if not pieces or not model.languages:
         return counts
     order = sorted(range(len(pieces)), key=lambda i: -len(pieces[i]))
     lengths = np.array([len(pieces[i]) for i in order])
@@ -138,8 +131,10 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], n
     """Language and score of every text.  The score is the share of bits that
     the best language saves over the runner-up, 0 for a tie; ties go to the
     first language by name.  Null texts and texts without a letter are
-    ``und`` with score 0."""
+    ``und`` with score 0, and so is everything if no text was labelled."""
     known = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
+    if not model.languages:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts))
     cost = phrases(model, [t if k else "" for t, k in zip(texts, known)]) * model.bits
     best = cost.argmin(axis=1)
     if cost.shape[1] > 1:

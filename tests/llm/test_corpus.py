@@ -175,9 +175,14 @@ def test_pipeline_writes_tokens_in_training_order(spark, docs, scratch):
 
 def test_pieces_encode_like_whole_texts():
     path = tokenizer_path()
-    odd = ["a  b", " a", "a ", "a \n b", "\n a\n\n b  ", "", "  ", "It's  ok", "a\x1c \x1cb", "\t 'll go", "é 語 x,y."]
+    odd = ["a  b", " a", "a ", "a \n b", "\n a\n\n b  ", "", "  ", "It's  ok", "a\x1c \x1cb", "\t 'll go", "é 語 x,y.", "a<|endoftext|>b c",
+           "f(x)\n\n[1]=2\t\t;b\n c42d $x_y", "don't '90s \n\nend\n"]
     whole = [np.array(Tokenizer.from_file(path).encode(t).ids, "<u4").tobytes() for t in odd]
     assert tokens.encoder(tokens.read_tokenizer(path)).encode(odd) == whole
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    plain = [np.array(tokenizer.encode(t).ids, "<u4").tobytes() for t in odd]
+    assert tokens.encoder(tokens.read_tokenizer(path), plain=True).encode(odd) == plain != whole
 
 
 def test_flat_files_split_anywhere(spark, scratch):
@@ -289,6 +294,29 @@ def test_languages_held_out():
     assert ((0 <= scores) & (scores <= 1)).all() and list(scores[2:5]) == [0, 0, 0]
 
 
+def test_languages_of_any_script_and_sample_size(spark, no_docs):
+    def text(letters: str, seed: int, n: int) -> str:
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choice(letters) for _ in range(4)) for _ in range(n))
+
+    scripts = {"latin": "abcdefgh", "han": "天地玄黄宇宙洪荒日月盈昃辰宿列張", "hangul": "가나다라마바사아자차카타파하"}
+    model = language_id.train({k: text(v, 1, 300) + " 🙂" for k, v in scripts.items()} | {"short": "ok"})
+    names, _ = language_id.predict(model, [text(v, 2, 40) for v in scripts.values()])
+    assert names == list(scripts)
+    # Phrases are the longest stretches that the labelled text has, one after the other.
+    for name, sample in {"a": text("abc", 3, 50), "b": "ok"}.items():
+        seen, unseen = (language_id._codes(t).tobytes() for t in (sample, text("abcd", 4, 30)))
+        found, at = 1, 0
+        for k in range(len(unseen)):
+            if unseen[at:k + 1] not in seen:
+                found, at = found + 1, k if unseen[k:k + 1] in seen else k + 1
+        assert language_id.phrases(language_id.train({name: sample}), [text("abcd", 4, 30)]).tolist() == [[found]]
+    unlabelled = spark.createDataFrame([(1, "some words", None)], "doc_id bigint, text string, lang string")
+    for docs, size in ((unlabelled, 1), (no_docs, 0)):
+        rows = language_id.identify_languages(docs, language_id.train(language_id.labelled_sample(docs))).collect()
+        assert [(r["lang_pred"], r["score"]) for r in rows] == [("und", 0.0)] * size
+
+
 def test_quality_held_out(spark):
     good = [(k, prose(k, 60), "en", "s") for k in range(300)]
     bad = [(1000 + k, prose(k, 60).upper().replace(" ", "!! "), "en", "s") for k in range(300)]
