@@ -5,7 +5,6 @@ Each one is an anchor, and the content words that follow it form a chain, a
 signature of the text at that place.  Where common words are missing, as in
 menus and in other languages, a chain starts at every word instead.  The set of a text's signatures is its
 fingerprint; the Jaccard similarity of two sets says how alike two texts are.
-Sets whose lengths are too far apart can't be alike and aren't compared.
 
 Everything is DataFrame functions.
 """
@@ -27,8 +26,6 @@ COMMON_WORDS = (
 CHAIN = 2
 # A stretch of at least so many characters without a common word is bare.
 BARE = 60
-# Set lengths whose ratio is below this count as unlike.
-LEAST_LIKENESS = 0.05
 
 _ANCHOR = "\u0001"
 
@@ -75,13 +72,12 @@ def with_signatures(docs: DataFrame, text: str, name: str) -> DataFrame:
 
 def likeness(a: Column, b: Column) -> Column:
     """Jaccard similarity of two signature sets; two empty sets are alike.
-    The sets are only intersected if their lengths allow a similarity of
-    ``LEAST_LIKENESS``; otherwise the result is 0."""
+    If one is empty, they aren't compared: the likeness is 0."""
     shorter, longer = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     common = F.size(F.array_intersect(a, b))
     return (
         F.when(longer == 0, 1.0)
-        .when(shorter < LEAST_LIKENESS * longer, 0.0)
+        .when(shorter == 0, 0.0)
         .otherwise(common / (F.size(a) + F.size(b) - common))
     )
 
@@ -91,32 +87,38 @@ def fingerprint(signature_set: Column) -> Column:
     return F.array_join(signature_set.cast("array<string>"), " ")
 
 
+def _range_of(value: Column, cuts: list[int]) -> Column:
+    """How many of the sorted ``cuts`` are at most ``value``; 0 for null.  Every
+    n-th cut tells which n of them have to be looked at."""
+    n = max(1, int(len(cuts) ** 0.5))
+    up_to = lambda some: F.coalesce(F.size(F.filter(some, lambda cut: cut <= value)), F.lit(0))
+    every = F.array(*map(F.lit, cuts)).cast("array<bigint>")
+    skipped = n * up_to(F.array(*map(F.lit, cuts[n - 1::n])).cast("array<bigint>"))
+    return (skipped + up_to(F.slice(every, skipped + 1, F.lit(n)))).cast("int")
+
+
 def with_next(docs: DataFrame, *columns: str) -> DataFrame:
     """Add ``next_<column>``: the values of the next document by descending
     ``doc_id``; the last document is followed by the first.
 
-    Ids are cut into ranges that are ordered side by side.  The first document
-    of a range also stands at the end of the range before it, so no range has
-    to see another one.  Null ids come last."""
+    Ids are cut at percentiles into ranges that are ordered side by side.  The
+    first document of a range also stands at the end of the range before it, so no
+    range has to see another one.  Any ids will do; null ids come last, and rows that
+    share an id follow one another by their columns."""
     spark = docs.sparkSession
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low, high = low or 0, high or 0
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    width = (high - low + 2) // ranges + 1
-    place = F.coalesce(F.col("doc_id"), F.lit(low - 1))
-    placed = docs.withColumn("place", place).withColumn(
-        "range", F.floor((F.col("place") - (low - 1)) / width).cast("int"))
-    tops = placed.groupBy("range").agg(F.max("place").alias("top")).orderBy(F.desc("range")).collect()
-    before = [(tops[k - 1]["range"], row["top"]) for k, row in enumerate(tops)]
-    firsts = (
-        placed.where(F.col("place").isin([top for _, top in before]))
-        .join(F.broadcast(spark.createDataFrame(before, "before int, top bigint")), F.col("place") == F.col("top"))
-        .withColumn("range", F.col("before")).select(*placed.columns, F.lit(True).alias("extra"))
-    )
-    order = Window.partitionBy("range").orderBy("extra", F.desc("place"), *columns)
+    shares = [k / ranges for k in range(1, ranges)]
+    cuts = docs.agg(F.percentile_approx("doc_id", shares, 20 * ranges)).first()[0]
+    placed = docs.withColumn("range", _range_of(F.col("doc_id"), sorted(set(cuts or ()))))
+    tops = placed.groupBy("range").agg(F.max("doc_id").alias("top")).orderBy(F.desc("range")).collect()
+    before = [(row["range"], tops[k - 1]["range"], row["top"]) for k, row in enumerate(tops)]
+    heads = F.broadcast(spark.createDataFrame(before, "range int, before int, top bigint"))
+    firsts = placed.join(heads, "range").where(F.col("doc_id").eqNullSafe(F.col("top"))).withColumn(
+        "range", F.col("before")).select(*placed.columns, F.lit(True).alias("extra"))
+    order = Window.partitionBy("range").orderBy("extra", F.desc_nulls_last("doc_id"), *columns)
     rows = placed.withColumn("extra", F.lit(False)).unionByName(firsts)
     following = [F.lead(c).over(order).alias(f"next_{c}") for c in columns]
-    return rows.select("*", *following).where("not extra").drop("place", "range", "extra")
+    return rows.select("*", *following).where("not extra").drop("range", "extra")
 
 
 def edit_fingerprints(docs: DataFrame) -> DataFrame:

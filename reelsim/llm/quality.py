@@ -2,8 +2,9 @@
 
 One classifier sees what the text says (hashed runs of three bytes), the other
 only what kind of page it is (length, layout, language and source).  Few
-documents are labelled.  In each round both classifiers label the unlabelled
-ones that they are surest of, and each then learns from the other's labels too.
+documents are labelled.  In each round both classifiers go through all other
+documents and label those that they are surest of, and each then learns from the
+other's labels too.
 At the end each view's scores are calibrated on labelled documents that it
 didn't learn from, and the two are combined.
 """
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 from reelsim.llm.tables import documents
 from reelsim.llm.words import hash_words, slices, text_buffer
 
-# Training rows: labelled documents of each class, and unlabelled ones.
+# Labelled documents of each class to learn from, at most.
 LABELLED = 1500
-UNLABELLED = 4000
-ROUNDS = 4
+ROUNDS = 3
+# Margin from which a view is sure.
+SURE = 1.0
 # Unlabelled documents that each view labels in a round, for each class.
 EXCHANGED = 200
 CONTENT = 1024
@@ -32,6 +34,7 @@ LAYOUT = 10
 KEEP_FROM = 0.5
 SLICE = 1 << 19
 
+SURE_ONES = "doc_id bigint, view int, label int, margin double"
 SCORES = "doc_id bigint, quality double, content_score double, page_score double"
 
 
@@ -111,44 +114,8 @@ def calibrate(view: View, x: np.ndarray, y: np.ndarray) -> View:
     return View(view.weights, view.bias, max(1e-3, float(fitted.weights[0])), fitted.bias)
 
 
-def co_train(
-    views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS, exchanged: int = EXCHANGED
-) -> tuple[View, View]:
-    """Train both views.  ``labels`` are 0, 1, or -1 for unlabelled rows.  Every
-    fourth labelled row is kept for calibration."""
-    known = np.flatnonzero(labels >= 0)
-    kept, base = known[::4], np.setdiff1d(known, known[::4])
-    own = [labels.copy(), labels.copy()]
-    for of in own:
-        of[kept] = -2
-    models = [fit(x[base], labels[base]) for x in views]
-    for _ in range(rounds):
-        for k, other in ((0, 1), (1, 0)):
-            free = np.flatnonzero(own[other] == -1)
-            margin = models[k].margin(views[k][free])
-            order = np.argsort(margin, kind="stable")
-            low, high = order[:exchanged], order[::-1][:exchanged]
-            own[other][free[low[margin[low] < -1]]] = 0
-            own[other][free[high[margin[high] > 1]]] = 1
-        models = [fit(x[y >= 0], y[y >= 0]) for x, y in zip(views, own)]
-    return tuple(calibrate(m, x[kept], labels[kept]) for m, x in zip(models, views))
-
-
-def training_sample(
-    docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED
-) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """Features and labels of a bounded sample in a fixed hashed order: up to
-    ``labelled`` documents of each class and ``unlabelled`` others."""
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"))
-    chosen = (
-        labels.where("quality is not null").select("doc_id", "quality")
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= labelled).collect()
-    )
-    label = {r["doc_id"]: int(r["quality"]) for r in chosen}
-    total = max(1, docs.count())
-    share = min(1.0, unlabelled / total)
-    pool = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))) & ~F.col("doc_id").isin(list(label))
-    rows = docs.select("doc_id", "text", "lang", "source").where(F.col("doc_id").isin(list(label)) | pool)
+def features_of(docs: DataFrame, ids: list[int]) -> tuple[list[int], tuple[np.ndarray, np.ndarray]]:
+    """The documents with these ids and their features in both views, by id."""
 
     def extract(batches):
         for batch in batches:
@@ -160,16 +127,83 @@ def training_sample(
                     pa.array([r.tobytes() for r in page], pa.binary()),
                 ], names=["doc_id", "content", "page"])
 
+    rows = docs.select("doc_id", "text", "lang", "source").where(F.col("doc_id").isin(ids))
     found = rows.mapInArrow(extract, "doc_id bigint, content binary, page binary").collect()
-    found.sort(key=lambda r: r["doc_id"])
-    content = np.array([np.frombuffer(r["content"], np.float16) for r in found], np.float32)
-    page = np.array([np.frombuffer(r["page"], np.float32) for r in found])
-    return (content, page), np.array([label.get(r["doc_id"], -1) for r in found])
+    found.sort(key=lambda r: (r["doc_id"], bytes(r["content"])))
+    content = np.array([np.frombuffer(r["content"], np.float16) for r in found], np.float32).reshape(-1, CONTENT)
+    page = np.array([np.frombuffer(r["page"], np.float32) for r in found]).reshape(-1, LAYOUT + SOURCES)
+    return [r["doc_id"] for r in found], (content, page)
+
+
+def labelled_ids(labels: DataFrame, labelled: int = LABELLED) -> dict[int, int]:
+    """Labels of up to ``labelled`` documents of each class, in a fixed hashed order."""
+    found = {}
+    for label in (0, 1):
+        of = labels.where(F.col("quality") == label).select("doc_id").distinct()
+        found |= {r["doc_id"]: label for r in of.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled).collect()}
+    return found
+
+
+def surest(docs: DataFrame, models: list[View], known: list[set[int]], most: int = EXCHANGED) -> dict[tuple[int, int], int]:
+    """Up to ``most`` documents of each class that each view is surest of and that
+    the other view doesn't know yet: label by (view, doc_id).
+
+    All documents are scored.  Copies have equal margins and count once."""
+    shared = docs.sparkSession.sparkContext.broadcast((models, [np.array(sorted(ids)) for ids in known]))
+
+    def label(batches):
+        views, taken = shared.value
+        for batch in batches:
+            for part in slices(batch, 1, SLICE):
+                ids = part["doc_id"].cast(pa.int64()).fill_null(0).to_numpy()
+                usable = part["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+                for k, (view, x) in enumerate(zip(views, features(part))):
+                    margin = np.round(view.margin(x).astype(np.float64), 3)
+                    at = np.flatnonzero((np.abs(margin) > SURE) & usable & ~np.isin(ids, taken[1 - k]))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(ids[at]), pa.array(np.full(len(at), k, np.int32)),
+                        pa.array((margin[at] > 0).astype(np.int32)), pa.array(np.abs(margin[at])),
+                    ], names=["doc_id", "view", "label", "margin"])
+
+    sure = docs.select("doc_id", "text", "lang", "source").mapInArrow(label, SURE_ONES)
+    once = sure.groupBy("view", "label", "margin").agg(F.min("doc_id").alias("doc_id"))
+    place = F.row_number().over(Window.partitionBy("view", "label").orderBy(F.desc("margin")))
+    rows = once.withColumn("place", place).where(F.col("place") <= most).collect()
+    return {(r["view"], r["doc_id"]): r["label"] for r in rows}
+
+
+def train(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> tuple[View, View]:
+    """Train both views.  Every fourth labelled document is kept for calibration.
+
+    Without labelled documents of both classes nothing can be learned: all
+    documents then score 0.5, which accepts them."""
+    label = labelled_ids(labels)
+    ids, views = features_of(docs, list(label)) if label else ([], None)
+    y = np.array([label[k] for k in ids])
+    kept = np.arange(len(y)) % 4 == 3
+    if len(set(y[~kept])) < 2:
+        return View(np.zeros(CONTENT), 0.0), View(np.zeros(LAYOUT + SOURCES), 0.0)
+    rows = [(x[~kept], y[~kept]) for x in views]
+    known = [set(label), set(label)]
+    models = [fit(*of) for of in rows]
+    for _ in range(rounds):
+        chosen = surest(docs, models, known)
+        found, new = features_of(docs, sorted({doc_id for _, doc_id in chosen}))
+        for k in (0, 1):
+            at = [i for i, doc_id in enumerate(found) if (1 - k, doc_id) in chosen]
+            x, told = rows[k]
+            rows[k] = np.concatenate([x, new[k][at]]), np.concatenate([told, [chosen[1 - k, found[i]] for i in at]])
+            known[k] |= {found[i] for i in at}
+        models = [fit(*of) for of in rows]
+    if not kept.any():
+        return tuple(models)
+    return tuple(calibrate(model, x[kept], y[kept]) for model, x in zip(models, views))
 
 
 def score_documents(docs: DataFrame, models: tuple[View, View]) -> DataFrame:
     """The probability that a document is good, from both views together and
-    from each, for every whole text.  Null texts count as empty."""
+    from each, for every whole text.  Null texts count as empty, rows that
+    share an id are scored one by one, and no rows give no rows."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def score(batches):
@@ -183,10 +217,6 @@ def score_documents(docs: DataFrame, models: tuple[View, View]) -> DataFrame:
     return docs.select("doc_id", "text", "lang", "source").mapInArrow(score, SCORES)
 
 
-def train(docs: DataFrame, labels: DataFrame) -> tuple[View, View]:
-    return co_train(*training_sample(docs, labels))
-
-
 def good_documents(docs: DataFrame, models: tuple[View, View], keep_from: float = KEEP_FROM) -> DataFrame:
     """The documents that the classifier accepts, all columns unchanged."""
     shared = docs.sparkSession.sparkContext.broadcast(models)

@@ -173,6 +173,19 @@ def test_pipeline_writes_tokens_in_training_order(spark, docs, scratch):
     assert got == [k for _, k in sorted(places)] != sorted(got)
 
 
+def test_stages_take_any_rows(spark, docs, no_docs, scratch):
+    tokenizer_path()
+    named = docs.selectExpr("doc_id", "text", "lang", "source", "1 position", "2 row", "3 copy", "'x' file", "4 size")
+    twice = named.unionByName(named)
+    for rows in (twice, named.limit(0)):
+        mix = corpus_pipeline.mix_sources(spark, rows, "")
+        uses = sum(len(r["positions"]) for r in mixing.curriculum(rows).collect())
+        assert mix.count() == uses and mix.columns == named.columns
+    mix = corpus_pipeline.mix_sources(spark, twice, "")
+    mix.write.parquet(f"{scratch}/mix")
+    assert corpus_pipeline.write_tokens(spark, spark.read.parquet(f"{scratch}/mix"), "").count() == mix.count()
+
+
 def test_pieces_encode_like_whole_texts():
     path = tokenizer_path()
     odd = ["a  b", " a", "a ", "a \n b", "\n a\n\n b  ", "", "  ", "It's  ok", "a\x1c \x1cb", "\t 'll go", "é 語 x,y.", "a<|endoftext|>b c",
@@ -266,6 +279,15 @@ def test_fingerprints(docs, no_docs, texts):
     assert fingerprints.edit_fingerprints(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("ids", [
+    [(-1) ** k * (2**63 - 1 - 10**17 * k) for k in range(40)], [*range(39), 2**62], [-2**63, 2**63 - 1, 5, 5, None], [None], [7]])
+def test_next_document_for_any_ids(spark, ids):
+    docs = spark.createDataFrame([(k, f"t{i:02}") for i, k in enumerate(ids)], "doc_id bigint, text string")
+    got = {r["text"]: r["next_text"] for r in fingerprints.with_next(docs, "text").collect()}
+    order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, -(ids[i] or 0), i))
+    assert got == {f"t{i:02}": f"t{j:02}" for i, j in zip(order, order[1:] + order[:1])}
+
+
 def test_fingerprints_without_common_words(spark):
     menu = "soup rice beans tea milk bread"
     table = " ".join(random.Random(8).sample(WORDS, 60))
@@ -326,3 +348,8 @@ def test_quality_held_out(spark):
     kept = Counter(r["doc_id"] < 1000 for r in quality.good_documents(docs, models).collect() if r["doc_id"] < 5000)
     assert kept[True] >= 295 and kept[False] <= 5
     assert quality.score_documents(docs, models).count() == 601
+    for some in (labels.limit(0), labels.where("quality = 1"), labels.selectExpr("doc_id", "cast(null as int) quality")):
+        models = quality.train(docs, some)
+        assert quality.good_documents(docs, models).count() == 601
+        assert {r["quality"] for r in quality.score_documents(docs, models).collect()} == {0.5}
+    assert quality.score_documents(docs.limit(0), quality.train(docs.limit(0), labels)).count() == 0
