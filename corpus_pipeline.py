@@ -6,7 +6,7 @@ stage before it kept, and is written as a table before the next one starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsim.llm import decontamination, mixing, ngram_join, quality, token_files
@@ -37,16 +37,25 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in training order, each as often as the mix uses it."""
-    positions = mixing.curriculum(docs).select("doc_id", F.explode("positions").alias("position"))
-    return docs.join(positions, "doc_id").orderBy("position", "doc_id").select(docs.columns)
+    """Documents in training order, each as often as the mix uses it.
+
+    Rows that share an id are documents of their own."""
+    def numbered(rows: DataFrame, order: str) -> DataFrame:
+        return rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy(order)))
+
+    places = numbered(mixing.curriculum(docs).select("doc_id", "size", "positions"), "size").select(
+        F.col("doc_id").alias("placed_id"), F.col("copy").alias("placed_copy"), F.explode("positions").alias("position"))
+    rows = numbered(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), "text")
+    same = F.col("doc_id").eqNullSafe(F.col("placed_id")) & (F.col("copy") == F.col("placed_copy"))
+    return rows.join(places, same).orderBy("position", "doc_id", "copy").select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token files of the mix, and what they hold for each document.
 
     The files keep the order in which the mix was written."""
-    placed = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = docs.select(
+        "doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     folder = fresh_folder(spark, "token-files")
     files = token_files.write_token_files(placed, folder, default_tokenizer(), order=("file", "row"))
     return token_files.read_token_files(files)
