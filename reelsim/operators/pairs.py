@@ -165,16 +165,33 @@ def top_k_neighbors(scored: DataFrame, top_k: int) -> DataFrame:
     )
 
 
+def row_counts(ratings: DataFrame) -> DataFrame:
+    """``k``, the rating rows of each user and movie."""
+    return ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("k"))
+
+
+def movie_rows(multiplicity: DataFrame) -> DataFrame:
+    """``n_rows``, all rating rows of each movie."""
+    return multiplicity.groupBy("movie_id").agg(F.sum("k").alias("n_rows"))
+
+
 def row_count_pairs(ratings: DataFrame, min_raters: int, block: int = PAIR_BLOCK) -> DataFrame:
-    """Pair counts that count rating rows instead of users.
+    """Pair counts that count rating rows instead of users."""
+    multiplicity = row_counts(ratings)
+    return counted_row_pairs(multiplicity, movie_rows(multiplicity), min_raters, block)
+
+
+def counted_row_pairs(
+    multiplicity: DataFrame, rows: DataFrame, min_raters: int, block: int = PAIR_BLOCK
+) -> DataFrame:
+    """Pair counts from the rows of each user and movie, which a job can write
+    first, so that a movie with many rows can be split.
 
-    With ``k(u, m)`` the rows of user ``u`` for movie ``m`` and ``n(m)`` all
-    rows of ``m``: ``c(a, b) = sum_u k(u,a) * k(u,b)`` for ``a < b`` and the
-    self-pair ``c(a, a) = sum_u k(u,a) * (k(u,a) - 1) / 2``.  Anchors have
-    ``n(a) >= min_raters``.
+    ``multiplicity`` has ``k(u, m)``, the rows of user ``u`` for movie ``m``, and
+    ``rows`` has ``n_rows``, all rows of each movie: ``c(a, b) = sum_u k(u,a) *
+    k(u,b)`` for ``a < b`` and the self-pair ``c(a, a) = sum_u k(u,a) * (k(u,a) -
+    1) / 2``.  Anchors have ``n(a) >= min_raters``.
     """
-    multiplicity = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("k"))
-    rows = multiplicity.groupBy("movie_id").agg(F.sum("k").alias("n_rows"))
     counted = multiplicity.join(rows, "movie_id")
     anchors = counted.where(F.col("n_rows") >= F.lit(min_raters)).select(
         "user_id", "movie_id", F.col("k").alias("k_a"), F.col("n_rows").alias("n_a")

@@ -140,7 +140,7 @@ def most_rated_movies(
     The cut is a global top-k (each task keeps its best ``k`` before one merge),
     and averages are computed only for the ``k`` winners."""
     top = raters.orderBy(F.desc("n_raters"), F.asc("movie_id")).limit(k)
-    winners = ratings.join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
+    winners = ratings.join(top.select("movie_id"), "movie_id", "left_semi")
     averages = item_average_rating(winners, movies).select("movie_id", "rating_avg", "title")
     order = Window.orderBy(F.desc("n_raters"), F.asc("movie_id"))
     return top.join(averages, "movie_id", "left").select(

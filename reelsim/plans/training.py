@@ -219,7 +219,8 @@ def row_count_neighbors(
 ) -> DataFrame:
     """Neighbours that count rating rows rather than users, self-pairs
     included; equal to the user-counting model on data without repeats."""
-    counts = P.row_count_pairs(tables.movie_ratings(spark, tables_dir), min_raters)
+    multiplicity = written(P.row_counts(tables.movie_ratings(spark, tables_dir)))
+    counts = P.counted_row_pairs(multiplicity, written(P.movie_rows(multiplicity)), min_raters)
     scored = P.jaccard_scores(P.min_support_pairs(counts, min_common))
     return P.top_k_neighbors(scored, top_k).select(*NEIGHBOR_COLUMNS)
 

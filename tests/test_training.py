@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelsim import schemas
 from reelsim.operators import pairs as P
 from reelsim.operators import reshape, stats
+from reelsim.plans import training
 from reelsim.plans.training import train_neighbors
 from tests.fixtures import golden_ratings, small_ratings
 
@@ -163,3 +164,31 @@ def test_minhash_meets_its_accuracy_bounds(spark, tables_root):
     for a, _ in approx:
         counts[a] += 1
     assert max(counts.values()) <= 3
+
+
+def test_hot_movie_is_split_when_counts_are_attached(spark, scratch):
+    """A movie that a third of all rows name doesn't stay in one task."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",  # several tasks read the pairs
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.files.openCostInBytes": "1k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    ratings = spark.range(60_000).selectExpr(
+        "id user_id", "if(id % 3 = 0, 1, id % 997) movie_id", "4.0D rating", "id ts")
+    ratings.repartition(8).write.parquet(f"{scratch}/movie_ratings.parquet")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        counted = training.attach_rater_counts(spark, scratch)
+        assert len(counted.collect()) == 60_000
+        assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
