@@ -231,6 +231,20 @@ def catalog_file_ingest(
     return _store_rows(store, CATALOG_TABLE, merged)
 
 
+def catalog_from_csv_file(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Load the catalog from CSV files given by path, of any size, and return it.
+
+    Of several valid lines for one movie the last counts; ``line_no`` says which
+    it was.  Rejected lines go to the quarantine table with their line numbers.
+    The loaded catalog replaces the one that the store had."""
+    lines = uploads.read_upload_files(spark, path)
+    store = store_for(spark, path, store_root)
+    store.write(CATALOG_LINE_QUARANTINE, uploads.malformed_catalog_lines(lines))
+    last = F.max_by(F.struct("title", "genres", "line_no"), F.struct("file_name", "line_no"))
+    catalog = uploads.scan_catalog_csv(lines).groupBy("movie_id").agg(last.alias("entry"))
+    return _store_rows(store, CATALOG_TABLE, catalog.select("movie_id", "entry.*"))
+
+
 def retrain_after_ingest(
     spark: SparkSession,
     tables_dir: str,

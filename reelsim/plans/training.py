@@ -11,7 +11,7 @@ the neighbours; the average-rating table is trained alongside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsim.config import MIN_COMMON, MIN_RATERS, PAIR_BLOCK, TOP_K
@@ -24,6 +24,7 @@ from reelsim.sources import tables, uploads
 from reelsim.sources.model_tables import NEIGHBOR_COLUMNS, save_model
 
 NEIGHBORS_TABLE = "neighbors"
+COMBINED_NEIGHBORS_TABLE = "combined_neighbors"
 
 
 # ---------------------------------------------------------------- DataFrame level
@@ -369,3 +370,49 @@ def partner_item_neighbors(
     pairs = written(stats.rated_pairs(tables.partner_ratings(spark, tables_dir)))
     raters = written(stats.item_raters(pairs))
     return rater_samples.sampled_neighbors(pairs, raters, min_raters, min_common, top_k)
+
+
+def complete_lists(own: DataFrame, partner: DataFrame, top_k: int) -> DataFrame:
+    """``own`` neighbour lists, continued with those of ``partner`` up to ``top_k``.
+
+    ``rank`` numbers each list anew, and ``source`` is ``own`` or ``partner``.  A
+    neighbour in both lists counts as an own one."""
+    columns = ["movie_id", "neighbor_id", "jaccard", "rank"]
+    added = partner.select(*columns).join(own, ["movie_id", "neighbor_id"], "left_anti")
+    rows = own.select(*columns, F.lit("own").alias("source")).unionByName(
+        added.withColumn("source", F.lit("partner")))
+    order = Window.partitionBy("movie_id").orderBy("source", "rank")
+    return rows.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top_k).select(
+        "movie_id", "rank", "neighbor_id", "jaccard", "source")
+
+
+def partner_backed_neighbors(
+    spark: SparkSession,
+    tables_dir: str,
+    min_raters: int = MIN_RATERS,
+    min_common: int = MIN_COMMON,
+    top_k: int = TOP_K,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Neighbour lists that the partner service's ratings complete where too few
+    own users rated a movie.  Each service's users are counted by themselves.
+    The combined table is stored as its newest version."""
+    own, partner = (
+        written(train_neighbors(ratings, min_raters, min_common, top_k))
+        for ratings in (tables.movie_ratings(spark, tables_dir), tables.partner_ratings(spark, tables_dir))
+    )
+    lists = complete_lists(own, partner, top_k)
+    path = store_for(spark, tables_dir, store_root).write(COMBINED_NEIGHBORS_TABLE, lists)
+    return spark.read.schema(lists.schema).parquet(path)
+
+
+_PARTNER_CTES = NEIGHBORS_CTES.replace("FROM movie_ratings", "FROM partner_ratings")
+PARTNER_BACKED_NEIGHBORS_SQL = f"""WITH own AS (WITH {NEIGHBORS_CTES} SELECT * FROM topk),
+partner AS (WITH {_PARTNER_CTES} SELECT * FROM topk),
+lists AS (
+    SELECT *, 'own' AS source FROM own
+    UNION ALL SELECT *, 'partner' FROM partner
+    WHERE (movie_id, neighbor_id) NOT IN (SELECT (movie_id, neighbor_id) FROM own))
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY source, rank) AS place,
+       neighbor_id, jaccard, source
+FROM lists QUALIFY place <= 3"""
