@@ -4,12 +4,14 @@ Suffixes are compared where they can match.  A rule that looks at nothing but
 the 50 bytes of a window picks one of its 16-byte grams, so equal windows pick
 equal grams.  Grams that two different texts pick lead their surroundings to
 the same task.  There the surroundings of many grams form one enhanced suffix
-array.  Its common-prefix intervals are the sets of all places that share a
-prefix; an interval whose places have different bytes on their left can't be
-extended and is a maximal repeat.  Each place of a repeat that also lies in an
-earlier document loses its bytes.
-
-Copies of a whole text are settled by a hash of the text beforehand.
+array.  A scan with a stack over the common prefixes of neighbouring suffixes
+gives its intervals: all places that share a prefix.  An interval whose places
+have different bytes on their left can't be extended and is a maximal repeat.
+Each place of a repeat that also lies in an earlier document loses its bytes.
+
+Copies of a whole text are settled by a hash of the text beforehand, and equal
+surroundings where they are read, so a passage that very many documents share
+reaches its task only about once from each part of the corpus.
 """
 
 from __future__ import annotations
@@ -30,9 +32,12 @@ GRAM = 16
 # Bytes of surroundings that one suffix array holds.
 ARRAY_BYTES = 1 << 21
 SLICE = 1 << 18
+# Bytes of surroundings among which equal ones are merged before the shuffle.
+MERGE_BYTES = 1 << 24
 
 BYTE_VALUES = mix(np.arange(256, dtype=np.uint64) + np.uint64(1))
 BLOCKS = "gram bigint, doc_id bigint, start int, size int, bytes binary"
+BLOCK_NAMES = ["gram", "doc_id", "start", "size", "bytes"]
 SPANS = "doc_id bigint, start int, size int"
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
@@ -96,38 +101,105 @@ def _ranks(data: np.ndarray, length: int) -> np.ndarray:
     return ranks[:len(data)].astype(np.int64)
 
 
-def repeat_groups(data: np.ndarray, ends: np.ndarray, length: int = LENGTH):
-    """Outermost common-prefix intervals of at least ``length`` bytes.
+def _by_rest(data: np.ndarray, ends: np.ndarray, at: np.ndarray, run: np.ndarray, reach: int) -> np.ndarray:
+    """Suffix order of the places ``at``.  ``run`` numbers their first ``reach``
+    bytes in order, by the first index of each run.  The end of a text comes
+    before any byte."""
+    rank, open_ = run.copy(), np.arange(len(at))
+    while len(open_):
+        code = np.zeros(len(open_), np.int64)
+        for step in range(reach, reach + 6):
+            place = at[open_] + step
+            inside = place < ends[at[open_]]
+            code = code << 9 | np.where(inside, data[np.where(inside, place, 0)].astype(np.int64) + 1, 0)
+        order = np.lexsort((code, rank[open_]))
+        open_, code = open_[order], code[order]
+        old = rank[open_]
+        new_run = np.concatenate([[True], old[1:] != old[:-1]])
+        new = new_run | np.concatenate([[True], code[1:] != code[:-1]])
+        index = np.arange(len(open_))
+        first = np.maximum.accumulate(np.where(new, index, 0))
+        rank[open_] = old + first - np.maximum.accumulate(np.where(new_run, index, 0))
+        alone = new & np.append(new[1:], True)
+        open_ = open_[~alone & (code & 511 > 0)]
+        reach += 6
+    return np.argsort(rank, kind="stable")
+
+
+def _common(data: np.ndarray, ends: np.ndarray, a: np.ndarray, b: np.ndarray, known: int) -> np.ndarray:
+    """How many bytes the texts share from ``a`` and ``b`` on; ``known`` are equal."""
+    size, room = np.full(len(a), known), np.minimum(ends[a] - a, ends[b] - b)
+    going = np.arange(len(a))
+    while len(going):
+        going = going[size[going] < room[going]]
+        going = going[data[a[going] + size[going]] == data[b[going] + size[going]]]
+        size[going] += 1
+    return size
+
+
+def _intervals(common: np.ndarray) -> np.ndarray:
+    """Rows (size, first, end) of all common-prefix intervals; ``common`` holds what
+    each suffix shares with the next one."""
+    found, stack = [], []
+    for end, shared in enumerate([*common.tolist(), 0], 1):
+        first = end - 1
+        while stack and stack[-1][0] > shared:
+            size, first = stack.pop()
+            found.append((size, first, end))
+        if shared and (not stack or stack[-1][0] < shared):
+            stack.append((shared, first))
+    return np.array(found, np.int64).reshape(-1, 3)
+
+
+def maximal_repeats(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+    """All strings of at least ``length`` bytes that occur several times and can't
+    be extended without losing an occurrence.
 
     ``ends`` holds, for each place, where its text ends; repeats stay within a
-    text.  Returns the places in suffix order, the first index of each
-    interval among them, and whether its places differ in the byte before."""
+    text.  Returns places in suffix order, and a row (size, first, end) for each
+    repeat: it occurs at the places from index ``first`` up to ``end``."""
     at = np.flatnonzero(np.arange(len(data)) + length <= ends)
     ranks = _ranks(data, length)[at]
     order = np.argsort(ranks, kind="stable")
     at, ranks = at[order], ranks[order]
-    new = np.ones(len(at), bool)
-    new[1:] = ranks[1:] != ranks[:-1]
-    first = np.flatnonzero(new)
+    first = np.flatnonzero(np.concatenate([[True], ranks[1:] != ranks[:-1]])[:len(at)])
     if not len(first):
-        return at, first, np.zeros(0, bool)
+        return at, np.zeros((0, 3), np.int64)
     opens = np.ones(len(data), bool)
     opens[1:] = ends[1:] != ends[:-1]
     before = np.where(opens[at], 256 + at, data[np.maximum(at, 1) - 1])
+    # Where all places of an interval follow the same byte, so do those of the intervals inside.
     diverse = np.minimum.reduceat(before, first) != np.maximum.reduceat(before, first)
-    return at, first, diverse
+    sizes = np.diff(np.append(first, len(at)))
+    kept = np.repeat(diverse, sizes)
+    at, before, sizes = at[kept], before[kept], sizes[diverse]
+    run = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = _by_rest(data, ends, at, run, length)
+    at, before = at[order], before[order]
+    common = np.zeros(max(len(at) - 1, 0), np.int64)
+    inner = np.flatnonzero(run[1:] == run[:-1])
+    common[inner] = _common(data, ends, at[inner], at[inner + 1], length)
+    groups = _intervals(common)
+    changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
+    return at, groups[changes[groups[:, 2] - 1] > changes[groups[:, 1]]]
 
 
 def earlier_elsewhere(data: np.ndarray, offsets: np.ndarray, owners: np.ndarray, length: int = LENGTH):
-    """Which windows of the texts also start in a text of a smaller owner."""
+    """Which bytes of the texts lie in a repeat that a smaller owner's text has."""
     text = np.repeat(np.arange(len(owners)), np.diff(offsets))
-    at, first, _ = repeat_groups(data, offsets[1:][text], length)
-    found = np.zeros(len(data), bool)
-    if len(first):
-        own = owners[text[at]]
-        least = np.repeat(np.minimum.reduceat(own, first), np.diff(np.append(first, len(at))))
-        found[at[own > least]] = True
-    return found
+    at, groups = maximal_repeats(data, offsets[1:][text], length)
+    if not len(groups):
+        return np.zeros(len(data), bool)
+    size, first, end = groups.T
+    own = owners[text[at]]
+    least = np.minimum.reduceat(np.append(own, own[-1]), groups[:, 1:].ravel())[::2]
+    n = end - first
+    member = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+    later = own[member] > np.repeat(least, n)
+    longest = np.zeros(len(at), np.int64)
+    np.maximum.at(longest, member[later], np.repeat(size, n)[later])
+    edges = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + longest, minlength=len(data) + 1)
+    return np.cumsum(edges[:-1]) > 0
 
 
 def _hash_each(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -180,8 +252,21 @@ def shared_grams(grams: DataFrame) -> DataFrame:
     return grams.repartition("gram").mapInArrow(keep, "gram bigint, text_key bigint")
 
 
-def _surroundings(batches):
-    """The blocks of a text whose gram is in its list."""
+def _equal_blocks(gram: np.ndarray, key: np.ndarray, doc: np.ndarray):
+    """Sort blocks so that equal ones are together, the earliest document first.
+
+    Returns the order, where each set of equal blocks starts in it, and which of
+    its rows belong to a later document than the set's earliest."""
+    order = np.lexsort((doc, key, gram))
+    new = np.ones(len(order), bool)
+    new[1:] = (key[order][1:] != key[order][:-1]) | (gram[order][1:] != gram[order][:-1])
+    first = np.flatnonzero(new)
+    return order, first, doc[order] > doc[order][first][np.cumsum(new) - 1]
+
+
+def _listed_blocks(batches):
+    """The blocks of each text whose gram is in its list: gram, document, start,
+    size, hash and bytes, in arrays for some texts at a time."""
     for batch in batches:
         batch = batch.filter(pc.greater(pc.list_value_length(batch[2]), 0))
         for rows in slices(batch, 1, SLICE):
@@ -194,12 +279,42 @@ def _surroundings(batches):
             kept = np.isin(grams + row.astype(np.uint64) * salt, listed + of.astype(np.uint64) * salt)
             row, start, end, grams = row[kept], start[kept], end[kept], grams[kept]
             text, cuts = _pieces(data, start, end)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(grams.view(np.int64)), pa.array(rows[0].to_numpy()[row]),
-                pa.array((start - offsets[row]).astype(np.int32)), pa.array((end - start).astype(np.int32)),
-                pa.Array.from_buffers(pa.binary(), len(row), [
-                    None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(text)]),
-            ], names=["gram", "doc_id", "start", "size", "bytes"])
+            yield (grams.view(np.int64), rows[0].to_numpy()[row], start - offsets[row], end - start,
+                   _hash_each(text, cuts), text)
+
+
+def _surroundings(batches):
+    """The listed blocks of all texts.  A block that an earlier document of the
+    same part of the corpus has is removed as a whole; it goes on without gram
+    and bytes."""
+
+    def merged(parts):
+        gram, doc, start, size, key, data = (np.concatenate(column) for column in zip(*parts))
+        order, _, later = _equal_blocks(gram, key, doc)
+        ends = np.cumsum(size)
+        left = np.sort(order[~later])
+        text, cuts = _pieces(data, ends[left] - size[left], ends[left])
+        yield pa.RecordBatch.from_arrays([
+            pa.array(gram[left]), pa.array(doc[left]), pa.array(start[left].astype(np.int32)),
+            pa.array(size[left].astype(np.int32)),
+            pa.Array.from_buffers(pa.binary(), len(left), [
+                None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(text)]),
+        ], names=BLOCK_NAMES)
+        gone = order[later]
+        yield pa.RecordBatch.from_arrays([
+            pa.nulls(len(gone), pa.int64()), pa.array(doc[gone]), pa.array(start[gone].astype(np.int32)),
+            pa.array(size[gone].astype(np.int32)), pa.nulls(len(gone), pa.binary()),
+        ], names=BLOCK_NAMES)
+
+    parts, size = [], 0
+    for part in _listed_blocks(batches):
+        parts.append(part)
+        size += len(part[-1])
+        if size >= MERGE_BYTES:
+            yield from merged(parts)
+            parts, size = [], 0
+    if parts:
+        yield from merged(parts)
 
 
 def _spans(doc_ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
@@ -210,7 +325,12 @@ def _spans(doc_ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Rec
 
 def _compare(batches):
     """Spans to remove, from all surroundings of a partition's grams."""
-    rows = [b for b in batches if b.num_rows]
+    rows = []
+    for batch in batches:
+        settled = batch.filter(pc.is_null(batch[0]))
+        yield pa.RecordBatch.from_arrays(settled.columns[1:4], names=["doc_id", "start", "size"])
+        if settled.num_rows < batch.num_rows:
+            rows.append(batch.filter(pc.is_valid(batch[0])))
     if not rows:
         return
     table = pa.Table.from_batches(rows).combine_chunks()
@@ -220,19 +340,15 @@ def _compare(batches):
     # Equal blocks: all but the earliest document lose the whole block.
     key = np.concatenate([_hash_each(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                           for a, b in _runs(offsets)])
-    order = np.lexsort((doc, key, gram))
-    new = np.ones(len(order), bool)
-    new[1:] = (key[order][1:] != key[order][:-1]) | (gram[order][1:] != gram[order][:-1])
-    earliest = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-    later = order[doc[order] > earliest]
-    yield _spans(doc[later], start[later], size[later])
-    # Different blocks around one gram may still share windows.
-    left = order[new]
-    several = np.zeros(len(left), bool)
-    same = gram[left][1:] == gram[left][:-1]
-    several[1:] |= same
-    several[:-1] |= same
-    left = left[several]
+    order, first, later = _equal_blocks(gram, key, doc)
+    yield _spans(doc[order[later]], start[order[later]], size[order[later]])
+    # Different blocks around one gram may still share strings.  One of each set of equal
+    # blocks is compared, for all places that its earliest document has it at.
+    places = np.add.reduceat(~later, first, dtype=np.int64)
+    same = gram[order[first]][1:] == gram[order[first]][:-1]
+    several = np.append(same, False) | np.concatenate([[False], same])
+    first, places = first[several], places[several]
+    left = order[first]
     if not len(left):
         return
     bounds = np.flatnonzero(np.concatenate([[True], gram[left][1:] != gram[left][:-1], [True]]))
@@ -241,16 +357,18 @@ def _compare(batches):
     while a < len(bounds) - 1:
         b = int(np.searchsorted(total[bounds], total[bounds[a]] + ARRAY_BYTES, side="right")) - 1
         b = min(max(b, a + 1), len(bounds) - 1)
-        part = left[bounds[a]:bounds[b]]
-        text, cuts = _pieces(data, offsets[part], offsets[part + 1])
-        found = np.flatnonzero(earlier_elsewhere(text, cuts, doc[part]))
-        new = np.ones(len(found), bool)
+        part = slice(bounds[a], bounds[b])
+        text, cuts = _pieces(data, offsets[left[part]], offsets[left[part] + 1])
+        found = np.flatnonzero(earlier_elsewhere(text, cuts, doc[left[part]]))
         of = np.searchsorted(cuts, found, side="right") - 1
+        new = np.ones(len(found), bool)
         new[1:] = (found[1:] != found[:-1] + 1) | (of[1:] != of[:-1])
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(found)) - 1
-        of = of[first]
-        yield _spans(doc[part][of], start[part][of] + found[first] - cuts[of], found[last] - found[first] + LENGTH)
+        opens = np.flatnonzero(new)
+        sizes = np.diff(np.append(opens, len(found)))
+        of, inside = of[opens], found[opens] - cuts[of[opens]]
+        n = places[part][of]
+        row = order[np.repeat(first[part][of] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        yield _spans(doc[row], start[row] + np.repeat(inside, n), np.repeat(sizes, n))
         a = b
 
 
@@ -305,7 +423,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     near = texts(docs).join(shared, "doc_id", "left").select(
         "doc_id", "text", F.coalesce("grams", F.array().cast("array<bigint>")).alias("grams")
     ).mapInArrow(_surroundings, BLOCKS)
-    spans = near.repartition("gram").mapInArrow(_compare, SPANS)
+    spans = near.repartition(F.coalesce("gram", "doc_id")).mapInArrow(_compare, SPANS)
     by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     first = firsts.select(F.col("first_id").alias("doc_id"), F.lit(False).alias("copy"))
     return (

@@ -138,14 +138,38 @@ def test_repeats_equal_brute_force(docs, no_docs, texts):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
-def test_repeat_groups_hold_all_places():
-    data = np.frombuffer(b"xabcdy" b"zabcdw" b"qabcdy", np.uint8)
-    ends = np.repeat([6, 12, 18], 6)
-    at, first, diverse = repeats.repeat_groups(data, ends, 4)
-    groups = {bytes(data[g[0]:g[0] + 4]): (sorted(g.tolist()), bool(d))
-              for g, d in zip(np.split(at, first[1:]), diverse)}
-    assert groups[b"abcd"] == ([1, 7, 13], True)
-    assert groups[b"bcdy"] == ([2, 14], False)
+def test_maximal_repeats_equal_brute_force():
+    rng = random.Random(11)
+    for case in range(60):
+        texts = ["".join(rng.choice("ab" if case % 2 else "abcd") for _ in range(rng.randrange(25))) for _ in range(5)]
+        texts += [texts[0][3:], "ab" * 9, ""]
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+        places = {}
+        for t, text in enumerate(texts):
+            for at in range(len(text)):
+                for end in range(at + 4, len(text) + 1):
+                    places.setdefault(text[at:end], []).append((t, at))
+        want = {}
+        for string, found in places.items():
+            # An end of a text differs from every other end.
+            left = {texts[t][at - 1] if at else (t, at) for t, at in found}
+            right = {texts[t][at + len(string)] if at + len(string) < len(texts[t]) else (t, at) for t, at in found}
+            if len(left) > 1 and len(right) > 1:
+                want[string] = sorted(int(offsets[t]) + at for t, at in found)
+        at, groups = repeats.maximal_repeats(data, np.repeat(offsets[1:], np.diff(offsets)), 4)
+        got = {data[at[first]:at[first] + size].tobytes().decode(): sorted(at[first:end].tolist())
+               for size, first, end in groups.tolist()}
+        assert got == want and len(got) == len(groups)
+
+
+def test_a_passage_repeated_inside_a_later_text_goes_everywhere(spark):
+    passage = prose(77, 30)[:70]
+    # The first text has only the middle of the passage, so no surroundings are equal.
+    rows = [(1, f"{prose(1, 9)}#{passage[4:66]}#{prose(2, 9)}"), (2, "!".join([passage] * 4)), (3, f"{passage}?"), (4, passage)]
+    got = {r["doc_id"]: (r["n_removed"], r["n_spans"]) for r in
+           repeats.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: (0, 0), 2: (4 * 62, 4), 3: (70, 1), 4: (70, 1)}
 
 
 def test_token_files_round_trip(docs, no_docs, texts, scratch):
