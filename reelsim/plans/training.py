@@ -413,6 +413,6 @@ lists AS (
     SELECT *, 'own' AS source FROM own
     UNION ALL SELECT *, 'partner' FROM partner
     WHERE (movie_id, neighbor_id) NOT IN (SELECT (movie_id, neighbor_id) FROM own))
-SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY source, rank) AS place,
-       neighbor_id, jaccard, source
-FROM lists QUALIFY place <= 3"""
+SELECT movie_id, place AS rank, neighbor_id, jaccard, source
+FROM (SELECT * EXCLUDE rank, row_number() OVER (PARTITION BY movie_id ORDER BY source, rank) AS place FROM lists)
+WHERE place <= 3"""
