@@ -7,7 +7,8 @@ complete is one row appended to the table's commit log,
 reader never sees a half-written table, a running stream can swap to a newly
 trained model between micro-batches, and "replace the previous version" is a
 new commit rather than a destructive overwrite.  Old versions stay until an
-operator removes them.
+operator removes them, unless a job asks for those that it wrote itself to be
+deleted.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ class TableStore:
         self.format = fmt
         self.options = options or {}
         self.root = root.rstrip("/")
+        self._begun: set[str] = set()
 
     def table_root(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -62,7 +64,9 @@ class TableStore:
     def begin(self, name: str) -> tuple[str, str]:
         """Reserve a new, not yet visible version of ``name``: ``(version, path)``."""
         version = new_version()
-        return version, f"{self.table_root(name)}/versions/{version}"
+        path = f"{self.table_root(name)}/versions/{version}"
+        self._begun.add(path)
+        return version, path
 
     def commit(self, name: str, version: str, path: str) -> str:
         """Make a completely written version the newest one."""
@@ -101,6 +105,25 @@ class TableStore:
         row = self.log(name).agg(F.max_by("path", "version").alias("path")).first()
         return None if row is None else row["path"]
 
+    def delete_own(self, name: str, keep_newest: bool = True) -> list[str]:
+        """Delete the versions of ``name`` that this object wrote, by default all
+        but the newest.
+
+        Returns the paths of older versions from other runs.  They stay, and it
+        is up to an operator to remove them.  The commit log keeps its rows, so
+        this isn't for tables whose readers need every version."""
+        newest, others = self.latest_path(name), []
+        for path in self.committed_paths(name):
+            if path == newest and keep_newest:
+                continue
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            if path in self._begun:
+                files.delete(folder, True)
+            elif files.exists(folder):
+                others.append(path)
+        return others
+
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
