@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsim.llm.tables import documents
-from reelsim.llm.words import Words, combine, hash_words, slices
+from reelsim.llm.words import BASE, Words, combine, hash_words, slices
 
 # Positions that each mask compares: five words each.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7))
@@ -35,6 +35,8 @@ PASS_WORDS = 1 << 22
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 FILTER_BITS = 22
 
+Seeds = tuple[np.ndarray, np.ndarray]
+
 LEAKS = "doc_id bigint, item_id bigint, n_equal bigint, similarity double"
 LEAKS_ARROW = pa.schema([
     ("doc_id", pa.int64()), ("item_id", pa.int64()), ("n_equal", pa.int64()), ("similarity", pa.float64()),
@@ -47,7 +49,9 @@ class SeedIndex:
 
     item_ids: list[int | None]
     words: Words
-    seeds: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # hashes, places, filter
+    # For each mask the hashes and places of all windows, the same of those that
+    # don't repeat the window before them, and a filter of the hashes.
+    seeds: list[tuple[Seeds, Seeds, np.ndarray]]
 
 
 def _windows(words: Words, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,31 +61,64 @@ def _windows(words: Words, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarra
     return hashes[places], places
 
 
+def _repeated(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a window equals the one that starts a word earlier."""
+    again = np.zeros(len(hashes), bool)
+    again[1:] = (hashes[1:] == hashes[:-1]) & (places[1:] == places[:-1] + 1)
+    return again
+
+
 def build_index(item_ids: list[int | None], texts: list[str | None]) -> SeedIndex:
     words, seeds = hash_words(pa.array(texts, pa.string()), SEPARATORS), []
     for mask in MASKS:
         hashes, places = _windows(words, mask)
+        again = _repeated(hashes, places)
         order = np.argsort(hashes, kind="stable")
+        new = order[~again[order]]
         present = np.zeros(1 << FILTER_BITS, bool)
         present[hashes >> np.uint64(64 - FILTER_BITS)] = True
-        seeds.append((hashes[order], places[order], present))
+        seeds.append(((hashes[order], places[order]), (hashes[new], places[new]), present))
     return SeedIndex(item_ids, words, seeds)
 
 
 def _alignments(index: SeedIndex, words: Words) -> np.ndarray:
-    """Distinct (row, item, shift) under which a document's and an item's
-    windows have the same hash."""
+    """(row, item, shift) under which a document's and an item's windows have
+    the same hash; some repeat.
+
+    Where both windows repeat the ones before them, those have the same shift.
+    A run of one word thus meets another run once for each shift, not once for
+    each pair of places."""
     found = [np.zeros((0, 3), np.int64)]
-    for mask, (hashes, places, present) in zip(MASKS, index.seeds):
+    for mask, (every, new, present) in zip(MASKS, index.seeds):
         own, at = _windows(words, mask)
-        maybe = np.flatnonzero(present[own >> np.uint64(64 - FILTER_BITS)])
-        own, at = own[maybe], at[maybe]
-        low = np.searchsorted(hashes, own, side="left")
-        n = np.searchsorted(hashes, own, side="right") - low
-        at = np.repeat(at, n)
-        other = places[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        found.append(np.stack([words.rows[at], index.words.rows[other], at - other], axis=1))
-    return np.unique(np.concatenate(found), axis=0)
+        maybe = present[own >> np.uint64(64 - FILTER_BITS)]
+        again = _repeated(own, at)
+        for (hashes, places), chosen in ((every, maybe & ~again), (new, maybe & again)):
+            low = np.searchsorted(hashes, own[chosen], side="left")
+            n = np.searchsorted(hashes, own[chosen], side="right") - low
+            place = np.repeat(at[chosen], n)
+            other = places[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            found.append(np.stack([words.rows[place], index.words.rows[other], place - other], axis=1))
+    return np.concatenate(found)
+
+
+def _overlaps(index: SeedIndex, words: Words) -> np.ndarray:
+    """(row, item, shift, low, high) of the alignments, with the item's words that
+    lie beside the document; longest first.
+
+    Of alignments that put the same words beside an item's, one is enough."""
+    row, item, shift = _alignments(index, words).T
+    low = np.maximum(index.words.first[item], words.first[row] - shift)
+    high = np.minimum(index.words.first[item + 1], words.first[row + 1] - shift)
+    n = len(words.hashes)
+    powers = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, BASE, np.uint64)]))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * powers[:n])])
+    stretch = (sums[high + shift] - sums[low + shift]) * powers[n - low - shift]
+    order = np.lexsort((stretch, low, low - high, item, row))
+    keys = np.stack([row, item, low, high, stretch.view(np.int64)])[:, order]
+    new = np.ones(len(order), bool)
+    new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    return np.stack([row, item, shift, low, high], axis=1)[order[new]]
 
 
 def _best_stretch(equal: np.ndarray) -> tuple[int, float]:
@@ -107,13 +144,13 @@ def search(index: SeedIndex, column: pa.Array) -> Iterator[tuple[int, int, int,
     """(row, item, equal words, similarity) of every leak in a text column; of
     several alignments with one item the one with most equal words."""
     words, best = hash_words(column, SEPARATORS), {}
-    for row, item, shift in _alignments(index, words).tolist():
-        first, last = index.words.first[item], index.words.first[item + 1]
-        low = max(first, words.first[row] - shift)
-        high = min(last, words.first[row + 1] - shift)
+    for row, item, shift, low, high in _overlaps(index, words).tolist():
+        size = int(index.words.first[item + 1] - index.words.first[item])
+        needed = min(LEAK_WORDS, ceil(SIMILARITY * size))
+        if high - low < needed or (high - low, 1.0) <= best.get((row, item), (0, 0.0)):
+            continue  # even equal words throughout wouldn't change the result
         equal = index.words.hashes[low:high] == words.hashes[low + shift:high + shift]
         n, similarity = _best_stretch(equal)
-        needed = min(LEAK_WORDS, ceil(SIMILARITY * int(last - first)))
         if n >= needed and (n, similarity) > best.get((row, item), (0, 0.0)):
             best[row, item] = n, similarity
     for (row, item), (n, similarity) in sorted(best.items()):

@@ -248,6 +248,26 @@ def test_leaks_with_changed_words(spark, docs, texts, no_docs):
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
 
 
+def test_repeated_words_align_once_for_each_shift():
+    rng = random.Random(3)
+    for k in range(60):
+        text, item = ([rng.choice("ab" if k % 2 else "aab") for _ in range(rng.randrange(5, 60))] for _ in range(2))
+        want = (0, 0.0)
+        for shift in range(-len(item), len(text)):
+            equal = [0 <= i + shift < len(text) and text[i + shift] == w for i, w in enumerate(item)]
+            inside = [e for i, e in enumerate(equal) if 0 <= i + shift < len(text)]
+            if any(all(equal[i + j] for j in mask) for mask in decontamination.MASKS for i in range(len(item) - max(mask))):
+                want = max(want, decontamination._best_stretch(np.array(inside)))
+        needed = min(decontamination.LEAK_WORDS, -(-4 * len(item) // 5))
+        index = decontamination.build_index([1], [" ".join(item)])
+        found = list(decontamination.search(index, pa.array(["unrelated words", " ".join(text)])))
+        assert found == ([(1, 0, *want)] if want[0] >= needed else [])
+    run = "ha " * 20_000
+    index = decontamination.build_index([1, 2], [run, run + "ho"])
+    assert len(decontamination._alignments(index, decontamination.hash_words(pa.array([run])))) < 250_000
+    assert list(decontamination.search(index, pa.array([run]))) == [(0, 0, 20_000, 1.0), (0, 1, 20_000, 1.0)]
+
+
 def test_short_leaks_with_several_changed_words():
     rng = random.Random(4)
     for n_words, changes in [(16, 2), (20, 3), (25, 3)] * 40:
