@@ -3,10 +3,13 @@ properties of the blocked pair join."""
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from reelsim import schemas
+from reelsim.operators import pair_counts
 from reelsim.operators import pairs as P
 from reelsim.operators import reshape, stats
 from reelsim.plans import training
@@ -192,3 +195,37 @@ def test_hot_movie_is_split_when_counts_are_attached(spark, scratch):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("condition", ["lower", "different"])
+def test_pair_counts_take_more_tasks_for_more_pairs(spark, monkeypatch, condition):
+    """The tasks follow from the pairs, however small the rows are, and the
+    counts stay the same, also when users and movies are split."""
+    pairs = spark.range(40).selectExpr("id AS user_id", "explode(sequence(1 + id % 3, 60L)) AS movie_id")
+    raters = stats.item_raters(pairs)
+    monkeypatch.setattr(P, "PAIRS_COUNTED", 10_000)
+    monkeypatch.setattr(P, "PAIRS_MERGED", 2_000)
+    counts = P.pair_cooccurrence(P.blocked_items(pairs, raters, 7), 20, condition=condition)
+    assert counts.rdd.getNumPartitions() >= 40 * 57 * 58 / 2 / 2_000
+    seen = {u: set(range(1 + u % 3, 61)) for u in range(40)}
+    n = {m: sum(m in s for s in seen.values()) for m in range(1, 61)}
+    want = sorted(
+        (a, b, sum(a in s and b in s for s in seen.values()), n[a], n[b])
+        for a in n for b in n if n[a] >= 20 and (a < b or (condition == "different" and a != b)))
+    assert rows(counts, *P.PAIR_COLUMNS) == want
+
+
+def test_a_movie_with_many_raters_is_counted_in_parts():
+    """Each neighbour is always in one part, and the parts together have all pairs."""
+    many = 3 * pair_counts.RATERS_PER_PART
+    of = {"user_id": [u for u in (1, 2) for _ in range(50)], "low": [0] * 100, "high": [0] * 100,
+          "movie_id": [*range(50)] * 2, "blk": [0] * 100, "n_raters": [many] * 100}
+    batches = pa.table(of).to_batches(max_chunksize=7)
+    counted = pa.Table.from_batches(pair_counts.pair_counter(1, 1, False)(batches))
+    found = []
+    for part in range(4):
+        some = counted.filter(pc.equal(counted["part"], part))
+        assert 0 in some["movie_id"].to_pylist()
+        for batch in pair_counts.merge_counts(some.to_batches(), 2):
+            found += [tuple(row.values()) for row in batch.to_pylist()]
+    assert sorted(found) == [(a, b, 2, many, many) for a in range(50) for b in range(a + 1, 50)]
