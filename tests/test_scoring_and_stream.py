@@ -138,6 +138,20 @@ def test_all_users_mode_marks_unscored_users_null(spark, scratch):
     assert state[3] == ([20], [30])
 
 
+def test_batches_are_scored_in_as_many_tasks_as_they_need(spark, scratch, monkeypatch):
+    """A stream with state turns adaptive execution off in its own session."""
+    adaptive, recommend_lists = [], R.recommend_lists
+
+    def recorded(history, *others):
+        adaptive.append(history.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return recommend_lists(history, *others)
+
+    monkeypatch.setattr(R, "recommend_lists", recorded)
+    store = small_model(spark, os.path.join(scratch, "model"))
+    run_service(spark, scratch, store, os.path.join(scratch, "run"), [BATCH_1], None)
+    assert adaptive == ["true"]
+
+
 def test_history_stream_counts_repeats_once(spark, scratch):
     landing = os.path.join(scratch, "landing")
     land(spark, landing, BATCH_1 + BATCH_1, 0)
