@@ -54,6 +54,19 @@ def test_blocked_pair_join_is_exact(spark, block):
     )
 
 
+def test_tasks_follow_from_the_rating_rows(spark, monkeypatch):
+    """However many ratings there are, one task gets a fixed number of them, and
+    of a movie's raters as well."""
+    ratings = small_ratings(spark)
+    columns = ["user_id", "movie_id", "n_raters", "n_blocks", "blk"]
+    want = rows(training.rated_items(ratings), *columns)
+    monkeypatch.setattr(training, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(P, "RATERS_TOGETHER", 1)
+    items = training.rated_items(ratings)
+    assert items.rdd.getNumPartitions() == ratings.count()
+    assert rows(items, *columns) == want
+
+
 def test_golden_neighbours(spark):
     got = rows(train_neighbors(golden_ratings(spark)), "movie_id", "neighbor_id", "jaccard", "rank")
     anchor = [r for r in got if r[0] == 1210]
