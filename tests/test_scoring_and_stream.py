@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from reelsim import schemas
@@ -13,6 +14,7 @@ from reelsim.plans.training import train_neighbors
 from reelsim.sources.model_tables import load_model, save_model
 from reelsim.sources.messages import rating_stream
 from reelsim.sources.store import TableStore
+from reelsim.streaming.history import WatchedMovies
 from reelsim.streaming.service import RecommendationService, ServiceConfig, start_history_stream
 from tests.fixtures import golden_catalog, golden_ratings, small_catalog, small_ratings
 
@@ -129,6 +131,35 @@ def test_resumed_stream_restarts_from_its_own_state(spark, scratch):
         (1, 10, True), (1, 20, True), (1, 30, False), (2, 10, False), (2, 40, True), (3, 20, True), (3, 30, True)}
 
 
+def test_watched_movies_need_few_state_calls():
+    """Every call is a round trip to Spark; a known movie needs none of its own."""
+    entries, calls = {}, []
+
+    class Movies:
+        def keys(self):
+            calls.append("keys")
+            return iter([*entries])
+
+        def updateValue(self, key, value):
+            calls.append("update")
+            entries[key] = value
+
+    class Handle:
+        def getMapState(self, *schema):
+            return Movies()
+
+    watched = WatchedMovies()
+    watched.init(Handle())
+    watched.handleInitialState((1,), Row(user_id=1, movie_list=[10, 20, 20, None]), None)
+    assert calls == ["update"] * 2
+    calls.clear()
+    rows = [Row(user_id=1, movie_id=m) for m in (10, 20, 30, 30)]
+    (found,) = watched.handleInputRows((1,), iter(rows), None)
+    assert calls == ["keys", "update"]
+    assert sorted(found.stream_movies) == [10, 20, 30]
+    assert entries == {(10,): (False,), (20,): (False,), (30,): (True,)}
+
+
 def test_all_users_mode_marks_unscored_users_null(spark, scratch):
     store = small_model(spark, os.path.join(scratch, "model"))
     service = run_service(spark, scratch, store, os.path.join(scratch, "run"), [BATCH_1], None)
